@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,15 +36,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs keep state, history and lineage cuts there, so the folder must be
-    visible to every executor (HDFS, S3, a shared mount).  It is never
-    guessed: an unset setting is an error.
+    Jobs keep state, history and lineage cuts there, so on a cluster the
+    folder must be visible to every executor (HDFS, S3, a shared mount) and an
+    unset setting is an error.  Only a ``local`` master, whose executors all
+    run in one process on one machine, gets a fresh temporary folder when the
+    setting is unset; it is then set on the session so later jobs reuse it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="assay-checkpoint-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root.rstrip("/")
 
 
