@@ -89,7 +89,7 @@ class Analyzer:
     def key(self) -> str:
         """A unique id: two regexes or quantiles on one column never collide."""
         parts = [self.instance]
-        if self.condition is not None and (self.label is None or self.name == "Share"):
+        if self.condition is not None:
             parts.append(self.condition)
         if self.quantile is not None:
             parts.append(repr(float(self.quantile)))
@@ -403,40 +403,69 @@ def histogram(df: DataFrame, columns, top: int = HISTOGRAM_TOP) -> DataFrame:
 
 
 def kll_buckets(df: DataFrame, c: str, buckets: int = 100) -> DataFrame:
-    """``(bucket, low, high, count)``: equal-width buckets between the minimum and maximum.
+    """``(bucket, low, high, count)``: equal-width buckets between the minimum and maximum."""
+    return kll_bucket_table(df, [c], buckets).drop("instance")
 
-    One scan builds a KLL sketch with the exact count, minimum and maximum.
-    Bucket counts are differences of the sketch's rank at each edge; the
+
+def kll_bucket_table(df: DataFrame, columns, buckets: int = 100) -> DataFrame:
+    """``(instance, bucket, low, high, count)`` for every column, from one scan.
+
+    The scan builds, per column, a KLL sketch with the exact count, minimum
+    and maximum; only that one row of bounded-size sketches reaches the
+    driver.  Bucket counts are differences of the sketch's rank at each edge;
     edges are queried just below their value, so a value equal to an edge
     falls in the bucket that starts there.  Counts sum to the exact count.
     """
     import math
 
-    x = number_of(df, c)
-    summary = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"),
-                     F.kll_sketch_agg_double(x, KLL_K).alias("sketch"))
-    row = summary.first()  # one row holding a sketch of bounded size
     spark = df.sparkSession
-    schema = "bucket int, low double, high double, count bigint"
-    if row is None or not row["n"]:
+    schema = "instance string, bucket int, low double, high double, count bigint"
+    aggs = []
+    for i, c in enumerate(columns):
+        x = number_of(df, c)
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+                 F.kll_sketch_agg_double(x, KLL_K).alias(f"s{i}")]
+    row = df.agg(*aggs).first()
+    plans, sketches, probes = [], [], []
+    for i, c in enumerate(columns):
+        n = int(row[f"n{i}"] or 0)
+        if n == 0:
+            continue
+        lo, hi = float(row[f"lo{i}"]), float(row[f"hi{i}"])
+        w = (hi - lo) / buckets
+        edges = [lo + b * w for b in range(buckets + 1)]
+        below = [math.nextafter(e, -math.inf) for e in edges[1:buckets]]
+        plans.append((c, n, lo, hi, edges))
+        sketches.append(bytearray(row[f"s{i}"]))
+        probes.append(below)
+    if not plans:
         return spark.createDataFrame([], schema)
-    n, lo, hi = int(row["n"]), float(row["lo"]), float(row["hi"])
-    w = (hi - lo) / buckets
-    edges = [lo + b * w for b in range(buckets + 1)]
-    below = [math.nextafter(e, -math.inf) for e in edges[1:buckets]]
-    one = spark.createDataFrame([(bytearray(row["sketch"]),)], "sketch binary")
-    ranks = one.select(F.kll_sketch_get_rank_double("sketch", F.array(*[F.lit(v) for v in below]))
-                       .alias("r")).first()["r"] if below else []
-    cum = [0] + [int(round(n * r)) for r in ranks] + [n]
-    cum = [min(max(v, 0), n) for v in cum]
-    for i in range(1, len(cum)):
-        cum[i] = max(cum[i], cum[i - 1])
-    rows = [(b, edges[b], edges[b + 1] if b < buckets - 1 else hi, cum[b + 1] - cum[b]) for b in range(buckets)]
+    one = spark.createDataFrame([tuple(sketches)], ", ".join(f"s{j} binary" for j in range(len(sketches))))
+    ranks = one.select(*[F.kll_sketch_get_rank_double(f"s{j}", F.array(*[F.lit(v) for v in probe])).alias(f"r{j}")
+                         for j, probe in enumerate(probes)]).first()
+    rows = []
+    for j, (c, n, lo, hi, edges) in enumerate(plans):
+        cum = [0] + [min(max(int(round(n * r)), 0), n) for r in ranks[f"r{j}"]] + [n]
+        for k in range(1, len(cum)):
+            cum[k] = max(cum[k], cum[k - 1])
+        rows += [(c, b, edges[b], edges[b + 1] if b < buckets - 1 else hi, cum[b + 1] - cum[b])
+                 for b in range(buckets)]
     return spark.createDataFrame(rows, schema)
 
 
 # ---------------------------------------------------------------- the runner
 
+def _by_column(analyzers, kind: str) -> dict:
+    """Distribution analyzers of one kind, by their (single) column."""
+    return {a.columns[0]: a for a in analyzers if a.name == kind}
+
+
+def _key_of(table: dict) -> Column:
+    """The metric key of a distribution row, looked up by its instance column."""
+    pairs = [x for c, a in table.items() for x in (F.lit(c), F.lit(a.key))]
+    return F.element_at(F.create_map(*pairs), F.col("instance"))
+
+
 def run_analysis(df: DataFrame, analyzers) -> DataFrame:
     """``(metric_key, entity, instance, name, value)`` for every analyzer.
 
@@ -455,30 +484,29 @@ def run_analysis(df: DataFrame, analyzers) -> DataFrame:
         parts.append(frequency_metrics(df, freq))
     if mi:
         parts.append(mutual_information_metrics(df, mi))
-    for a in unique:
-        if a.name == "DataType":
-            t = data_type_counts(df, [a.columns[0]])
-            parts.append(t.select(F.lit(a.key).alias("metric_key"), F.lit("Column").alias("entity"),
-                                  F.col("instance"), F.concat(F.lit("DataType.ratio."), F.col("class")).alias("name"),
-                                  F.col("ratio").alias("value")))
-        elif a.name == "Histogram":
-            h = histogram(df, [a.columns[0]])
-            named = h.select(F.lit(a.key).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
-                             F.inline(F.array(
-                                 F.struct(F.concat(F.lit("Histogram.abs."), F.coalesce("value", F.lit("NullValue")))
-                                          .alias("name"), F.col("count").cast("double").alias("value")),
-                                 F.struct(F.concat(F.lit("Histogram.ratio."), F.coalesce("value", F.lit("NullValue")))
-                                          .alias("name"), F.col("ratio").alias("value")))))
-            bins = h.groupBy("instance").agg(F.max("n_bins").cast("double").alias("value")).select(
-                F.lit(a.key).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
-                F.lit("Histogram.bins").alias("name"), "value")
-            parts.extend([named, bins])
-        elif a.name == "KLLSketch":
-            k = kll_buckets(df, a.columns[0])
-            parts.append(k.select(F.lit(a.key).alias("metric_key"), F.lit("Column").alias("entity"),
-                                  F.lit(a.instance).alias("instance"),
-                                  F.concat(F.lit("KLLSketch.bucket."), F.col("bucket").cast("string")).alias("name"),
-                                  F.col("count").cast("double").alias("value")))
+    types, hists, klls = (_by_column(unique, kind) for kind in ("DataType", "Histogram", "KLLSketch"))
+    if types:
+        t = data_type_counts(df, list(types))
+        parts.append(t.select(_key_of(types).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
+                              F.concat(F.lit("DataType.ratio."), F.col("class")).alias("name"),
+                              F.col("ratio").alias("value")))
+    if hists:
+        h = histogram(df, list(hists))
+        label = F.coalesce(F.col("value"), F.lit("NullValue"))
+        parts.append(h.select(_key_of(hists).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
+                              F.inline(F.array(
+                                  F.struct(F.concat(F.lit("Histogram.abs."), label).alias("name"),
+                                           F.col("count").cast("double").alias("value")),
+                                  F.struct(F.concat(F.lit("Histogram.ratio."), label).alias("name"),
+                                           F.col("ratio").alias("value"))))))
+        bins = h.groupBy("instance").agg(F.max("n_bins").cast("double").alias("value"))
+        parts.append(bins.select(_key_of(hists).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
+                                 F.lit("Histogram.bins").alias("name"), "value"))
+    if klls:
+        k = kll_bucket_table(df, list(klls))
+        parts.append(k.select(_key_of(klls).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
+                              F.concat(F.lit("KLLSketch.bucket."), F.col("bucket").cast("string")).alias("name"),
+                              F.col("count").cast("double").alias("value")))
     if not parts:
         return df.sparkSession.createDataFrame(
             [], "metric_key string, entity string, instance string, name string, value double")

@@ -9,6 +9,7 @@ conditional aggregation and judged in a single projection.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,6 +66,16 @@ class Constraint:
             raise ValueError(self.assertion)
         return F.coalesce(ok, F.lit(False))
 
+    def holds_value(self, v: float | None) -> bool:
+        """The same assertion on an already computed metric value."""
+        if v is None or math.isnan(v):
+            return False
+        if self.assertion == "equals_one":
+            return v == 1.0
+        if self.assertion == "at_least":
+            return v >= self.lo
+        return (self.lo is None or v > self.lo) and (self.hi is None or v < self.hi)
+
     def requirement(self) -> str:
         if self.assertion == "equals_one":
             return "= 1"
