@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from assay.functions.values import DECIMAL_LITERAL
 from assay.operators import analyzers as A
+from assay.operators.profile import profile
 from assay.sources.tables import envelopes
 
 COMPLETENESS_FIELDS = ("address", "transactionId", "contextId", "telemetry", "payload.transactionDate",
@@ -310,3 +311,8 @@ SUITE_ANALYSIS_SQL = _union([
     "SELECT 'Multicolumn', 'transactionId,address', 'MutualInformation', value FROM ("
     + _mi_sql("transactionId", "address") + ")",
 ])
+
+
+def profile_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile every text column of the landed records, payload leaves included."""
+    return profile(envelopes(spark, folder))
