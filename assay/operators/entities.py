@@ -118,9 +118,11 @@ def route(normalized: DataFrame) -> DataFrame:
 
 
 def _column(routed: DataFrame, entity: Entity, name: str) -> Column:
-    source = entity.derived.get(name)
-    if source is None:
-        return F.col(name) if name in routed.columns else F.lit(None).cast("string").alias(name)
+    source = entity.derived.get(name, name)
+    if source not in routed.columns:
+        return F.lit(None).cast("string").alias(name)
+    if source == name:
+        return F.col(name)
     if name == "underwriting_parameters_json":
         return F.when(F.col(source).isNotNull(), F.to_json(F.col(source))).alias(name)
     return F.col(source).alias(name)
