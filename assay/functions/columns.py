@@ -32,3 +32,15 @@ def has_column(schema: StructType, name: str) -> bool:
             return False
         current = current[part].dataType
     return True
+
+
+def column_type(schema: StructType, name: str):
+    """The data type of a top-level or nested column, looked up in the schema without a Spark call."""
+    if name in schema.fieldNames():
+        return schema[name].dataType
+    current = schema
+    for part in name.split("."):
+        if not isinstance(current, StructType) or part not in current.fieldNames():
+            return None
+        current = current[part].dataType
+    return current

@@ -36,6 +36,16 @@ SSN = (_NO_DIGIT_BEFORE
        + _NO_DIGIT_AFTER)
 
 
+# Text that any match of a pattern contains; checking for it first skips the
+# regex on most values (a fast substring search instead of a backtracking scan).
+REQUIRED_TEXT = {EMAIL: "@", URL: "://", SSN: "-"}
+
+
 def contains_match(c: Column, pattern: str) -> Column:
     """True when the text holds a non-empty match of ``pattern``; null text gives null."""
-    return F.regexp_extract(c.cast("string"), pattern, 0) != F.lit("")
+    t = c.cast("string")
+    hit = F.regexp_extract(t, pattern, 0) != F.lit("")
+    need = REQUIRED_TEXT.get(pattern)
+    if need is None:
+        return hit
+    return F.when(t.contains(need), hit).when(t.isNotNull(), F.lit(False))

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from assay.functions.columns import column
+from assay.functions.columns import column, column_type
 from assay.functions.patterns import contains_match
 from assay.functions.values import INTEGRAL, FRACTIONAL, BOOLEAN_VALUES, VALUE_CLASSES, num, value_class
 
@@ -136,11 +136,8 @@ def value_of(df: DataFrame, name: str) -> Column:
 def number_of(df: DataFrame, name: str) -> Column:
     """The column as a double; text is read with ``num`` (decimal literals only)."""
     c = column(df, name)
-    try:
-        dtype = df.select(c).schema.fields[0].dataType
-    except Exception:
-        dtype = StringType()
-    if isinstance(dtype, StringType):
+    dtype = column_type(df.schema, name)
+    if dtype is None or isinstance(dtype, StringType):
         return num(c)
     return c.cast("double")
 

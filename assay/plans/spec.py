@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ RULE_COLUMNS = ["spec_id", "kind", "position", "function", "column_name", "condi
                 "multiple_columns", "source_path", "source_format", "destination_path", "destination_format",
                 "destination_mode"]
 BOUND_KEYS = ("minValue", "maxValue", "lowerBound", "upperBound")
+RESULT_SCHEMA = "spec_id bigint, kind string, name string, instance string, value double, status string"
+WRITE_THREADS = 8
 
 
 def explode_rules(specs: DataFrame) -> DataFrame:
@@ -235,8 +238,7 @@ def run_specs(spark: SparkSession, specs: DataFrame, load_source: Callable[[str,
             results.extend(_run_source(spark, source, group, destination_root, history_path))
     finally:
         spark.conf.set("spark.sql.ansi.enabled", ansi)
-    schema = "spec_id bigint, kind string, name string, instance string, value double, status string"
-    return spark.createDataFrame(results, schema)
+    return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
 def _rules_by_source(rules: DataFrame) -> dict:
@@ -262,7 +264,7 @@ def _run_source(spark, source: DataFrame, rules, destination_root: str, history_
     metrics: dict = {}
     for r in A.run_analysis(source, every).collect():
         metrics.setdefault(r["metric_key"], []).append(r)
-    out, points = [], []
+    out, points, writes = [], [], []
     stamp = int(time.time() * 1000)
     for spec_id, e in per_spec.items():
         rule = e["rule"]
@@ -277,12 +279,18 @@ def _run_source(spark, source: DataFrame, rules, destination_root: str, history_
         out.extend(rows + checks)
         base = f"{destination_root}/{(rule['destination_path'] or f'spec_{spec_id}').lstrip('/')}"
         fmt, mode = rule["destination_format"] or "parquet", normalize_mode(rule["destination_mode"])
-        report_schema = "spec_id bigint, kind string, name string, instance string, value double, status string"
         if any(c[5] == "Failure" for c in checks):
-            write_table(spark.createDataFrame(checks, report_schema), f"{base}/checks", fmt, mode)
+            writes.append((spec_id, "check", f"{base}/checks", fmt, mode))
         if rows:
-            write_table(spark.createDataFrame(rows, report_schema), f"{base}/metrics", fmt, mode)
+            writes.append((spec_id, "metric", f"{base}/metrics", fmt, mode))
         points += [(stamp, {"spec_id": str(spec_id), "kind": "batch"}, "Column", r[3], r[2], r[4]) for r in rows]
+    results = spark.createDataFrame(out, RESULT_SCHEMA)
+    # The per-spec outputs are small and independent: submit their writes concurrently.
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        done = [pool.submit(write_table, results.where((F.col("spec_id") == s) & (F.col("kind") == k)), path, fmt,
+                            mode) for s, k, path, fmt, mode in writes]
+        for f in done:
+            f.result()
     if points:
         H.save_points(spark.createDataFrame(points, "dataset_date bigint, tags map<string,string>, entity string, "
                                                     "instance string, name string, value double"), history_path)

@@ -5,9 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores across all of them.
+
+    Parquet cannot split inside a row group, so a small table in one row
+    group is read by one task and all per-row work (regexes, JSON parsing)
+    would run on one core.  Each split holds at most
+    ``spark.sql.files.maxPartitionBytes``, so the redistributed input is
+    bounded by cores x split size; a large input with enough splits is
+    returned as is and never shuffled here.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
 
 
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:
