@@ -8,6 +8,7 @@ from assay.plans import envelope_checks as K
 from assay.plans import envelope_metrics as M
 from assay.plans import history as H
 from assay.plans import incremental as I
+from assay.plans import landing_quality as L
 from assay.plans import records as R
 
 from sqlcompare import canonical, duck
@@ -40,6 +41,7 @@ PAIRS = [
     (H.anomaly_daily_max_length, H.ANOMALY_DAILY_MAX_LENGTH_SQL),
     (H.anomaly_daily_compliance, H.ANOMALY_DAILY_COMPLIANCE_SQL),
     (I.incremental_partition_metrics, I.INCREMENTAL_PARTITION_METRICS_SQL),
+    (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL),
 ]
 
 
