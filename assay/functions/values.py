@@ -58,3 +58,8 @@ def value_class(c: Column) -> Column:
             .when(t.rlike(FRACTIONAL), F.lit("Fractional"))
             .when(t.isin(*BOOLEAN_VALUES), F.lit("Boolean"))
             .otherwise(F.lit("String")))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

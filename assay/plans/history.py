@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.functions.values import num
+from assay.functions.values import num, utc_date
 from assay.operators import anomaly as N
 from assay.operators import history as H
 from assay.plans.envelope_metrics import _num
@@ -87,7 +87,7 @@ def anomaly_suite_status(spark: SparkSession, folder: str) -> DataFrame:
 def daily_series(df: DataFrame) -> DataFrame:
     """Per landing day (UTC date of ingested_at): the watched metrics of that day's records."""
     x = num(F.col("payload.balance"))
-    return (df.groupBy(F.to_date("ingested_at").alias("day"))
+    return (df.groupBy(utc_date(F.col("ingested_at")).alias("day"))
             .agg(F.count(F.lit(1)).alias("size"),
                  F.try_divide(F.count("telemetry").cast("double"), F.count(F.lit(1))).alias("telemetry_completeness"),
                  F.max(F.length("telemetry")).cast("int").alias("telemetry_max_length"),
@@ -112,7 +112,7 @@ def daily_points(series: DataFrame) -> DataFrame:
     """The daily series as history points, dated at the start of each day."""
     rows = [F.struct(F.lit(e).alias("entity"), F.lit(i).alias("instance"), F.lit(n).alias("name"),
                      F.col(c).cast("double").alias("value")) for c, e, i, n in DAILY_METRICS]
-    date = (F.unix_timestamp(F.col("day").cast("timestamp")) * 1000).cast("long")
+    date = F.unix_date(F.col("day")).cast("long") * F.lit(86_400_000)
     return series.select(date.alias("dataset_date"), H.tags_literal(DAILY_TAGS).alias("tags"),
                          F.inline(F.array(*rows)))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assay.functions.values import utc_date
 from assay.operators import analyzers as A
 from assay.operators.state import StatePlan, read_states, write_states
 from assay.plans.envelope_metrics import _num, _union
@@ -31,7 +32,7 @@ INCREMENTAL_METRICS = (
 
 
 def landing_day(df: DataFrame):
-    return F.to_date(F.col("ingested_at"))
+    return utc_date(F.col("ingested_at"))
 
 
 def add_days(df: DataFrame, state_path: str) -> StatePlan:

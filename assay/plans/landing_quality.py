@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.functions.values import strict_timestamp
+from assay.functions.values import strict_timestamp, utc_date
 from assay.sources.tables import envelopes
 
 # A record counts as late when it lands more than this long after its audit time stamp.
@@ -39,7 +39,7 @@ def delays(df: DataFrame) -> DataFrame:
     """
     stamp = strict_timestamp(F.col("payload.sysAudit.sysTxDateStamp"))
     delay = F.unix_micros("ingested_at") / 1e6 - F.unix_micros(stamp) / 1e6
-    rows = df.select(F.to_date("ingested_at").alias("day"), delay.alias("delay"))
+    rows = df.select(utc_date(F.col("ingested_at")).alias("day"), delay.alias("delay"))
     return rows.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"), F.count("delay").alias("stamped"),
         F.avg("delay").alias("mean_delay_seconds"), F.max("delay").alias("max_delay_seconds"),
