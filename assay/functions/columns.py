@@ -44,3 +44,15 @@ def column_type(schema: StructType, name: str):
             return None
         current = current[part].dataType
     return current
+
+
+def sql_ref(df: DataFrame | None, name: str) -> str:
+    """A column name as SQL text: a top-level name with dots is one identifier, else a struct path."""
+    if df is not None and name in df.columns:
+        return _quote(name)
+    return ".".join(_quote(p) for p in name.split("."))
+
+
+def sql_string(text: str) -> str:
+    """A Python string as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

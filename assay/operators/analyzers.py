@@ -27,9 +27,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from assay.functions.columns import column, column_type
-from assay.functions.patterns import contains_match
-from assay.functions.values import INTEGRAL, FRACTIONAL, BOOLEAN_VALUES, VALUE_CLASSES, num, value_class
+from assay.functions.columns import column, column_type, sql_ref, sql_string
+from assay.functions.patterns import REQUIRED_TEXT
+from assay.functions.values import (BOOLEAN_VALUES, DECIMAL_LITERAL, FRACTIONAL, INTEGRAL, VALUE_CLASSES, num,
+                                   value_class)
 
 # The 23 metric names a job spec may use, case-sensitive.
 METRIC_NAMES = (
@@ -142,92 +143,126 @@ def number_of(df: DataFrame, name: str) -> Column:
     return c.cast("double")
 
 
-def share_parts(df: DataFrame, a: Analyzer) -> tuple[Column, Column | None]:
-    """Numerator predicate and denominator predicate (None means all rows) of a Share."""
-    op = a.condition
-    cols = a.columns
+def _text(df: DataFrame, name: str) -> str:
+    return f"CAST({sql_ref(df, name)} AS STRING)"
+
+
+def number_sql(df: DataFrame, name: str) -> str:
+    """SQL text of the column as a double; text is read as a decimal literal (``num``), else null."""
+    dtype = column_type(df.schema, name)
+    if dtype is not None and not isinstance(dtype, StringType):
+        return f"CAST({sql_ref(df, name)} AS DOUBLE)"
+    t = f"trim({_text(df, name)})"
+    return f"(CASE WHEN {t} RLIKE {sql_string(DECIMAL_LITERAL)} THEN CAST({t} AS DOUBLE) END)"
+
+
+def class_sql(df: DataFrame, name: str) -> str:
+    """SQL text of the inferred value class (see :func:`assay.functions.values.value_class`)."""
+    t = _text(df, name)
+    return (f"(CASE WHEN {sql_ref(df, name)} IS NULL THEN 'Unknown' WHEN {t} RLIKE {sql_string(INTEGRAL)} "
+            f"THEN 'Integral' WHEN {t} RLIKE {sql_string(FRACTIONAL)} THEN 'Fractional' "
+            f"WHEN {t} IN ({', '.join(sql_string(v) for v in BOOLEAN_VALUES)}) THEN 'Boolean' ELSE 'String' END)")
+
+
+def match_sql(df: DataFrame, name: str, pattern: str) -> str:
+    """SQL text: the value holds a non-empty match of ``pattern`` (null for null text)."""
+    t = _text(df, name)
+    hit = f"(regexp_extract({t}, {sql_string(pattern)}, 0) <> '')"
+    need = REQUIRED_TEXT.get(pattern)
+    if need is None:
+        return hit
+    return f"(CASE WHEN instr({t}, {sql_string(need)}) > 0 THEN {hit} WHEN {t} IS NOT NULL THEN false END)"
+
+
+def share_sql(df: DataFrame, a: Analyzer) -> tuple[str, str | None]:
+    """Numerator and denominator predicates (None means all rows) of a Share, as SQL text."""
+    op, cols = a.condition, a.columns
+    ref = [sql_ref(df, c) for c in cols]
     if op == "all_present":
-        return reduce(lambda x, y: x & y, [value_of(df, c).isNotNull() for c in cols]), None
+        return " AND ".join(f"{r} IS NOT NULL" for r in ref), None
     if op == "any_present":
-        return reduce(lambda x, y: x | y, [value_of(df, c).isNotNull() for c in cols]), None
+        return " OR ".join(f"{r} IS NOT NULL" for r in ref), None
     if op in ("non_negative", "positive"):
-        x = number_of(df, cols[0])
-        return (x.isNull() | (x >= 0)) if op == "non_negative" else (x.isNull() | (x > 0)), None
+        x = number_sql(df, cols[0])
+        return f"({x} IS NULL OR {x} {'>=' if op == 'non_negative' else '>'} 0)", None
     if op in ("lt", "le", "gt", "ge"):
-        x, y = number_of(df, cols[0]), number_of(df, cols[1])
-        cmp = {"lt": x < y, "le": x <= y, "gt": x > y, "ge": x >= y}[op]
-        return F.coalesce(cmp, F.lit(False)), None
+        sign = {"lt": "<", "le": "<=", "gt": ">", "ge": ">="}[op]
+        return f"coalesce({number_sql(df, cols[0])} {sign} {number_sql(df, cols[1])}, false)", None
     if op == "in_set":
-        v = value_of(df, cols[0])
-        return v.isNull() | v.cast("string").isin(*[str(s) for s in a.values]), None
+        allowed = ", ".join(sql_string(str(v)) for v in a.values) or "NULL"
+        return f"({ref[0]} IS NULL OR {_text(df, cols[0])} IN ({allowed}))", None
     if op == "in_range":
         lo, hi, inc_lo, inc_hi = a.values
-        x = number_of(df, cols[0])
-        lower = (x >= F.lit(lo)) if inc_lo else (x > F.lit(lo))
-        upper = (x <= F.lit(hi)) if inc_hi else (x < F.lit(hi))
-        return x.isNull() | (lower & upper), None
+        x = number_sql(df, cols[0])
+        return (f"({x} IS NULL OR ({x} {'>=' if inc_lo else '>'} {float(lo)!r} AND "
+                f"{x} {'<=' if inc_hi else '<'} {float(hi)!r}))"), None
     if op == "type_share":
         (cls,) = a.values
-        v = value_of(df, cols[0])
-        k = value_class(v)
         if cls == "Null":
-            return v.isNull(), None
+            return f"{ref[0]} IS NULL", None
+        k = class_sql(df, cols[0])
         if cls == "Numeric":
-            return k.isin("Integral", "Fractional"), v.isNotNull()
-        return k == F.lit(cls), v.isNotNull()
+            return f"{k} IN ('Integral', 'Fractional')", f"{ref[0]} IS NOT NULL"
+        return f"{k} = {sql_string(cls)}", f"{ref[0]} IS NOT NULL"
     raise ValueError(f"unknown share operator {op!r}")
 
 
-def scan_state(df: DataFrame, a: Analyzer, p: str) -> tuple[list[Column], Column]:
-    """Aggregates of a scan metric (aliased ``p_i``) and the value computed from them."""
+def _ratio(p: str) -> str:
+    return f"try_divide(CAST({p}_0 AS DOUBLE), {p}_1)"
+
+
+def scan_state_sql(df: DataFrame, a: Analyzer, p: str) -> tuple[list[str], str]:
+    """Aggregates of a scan metric as SQL text (aliased ``p_i``) and the value computed from them."""
     k = a.name
-    s = [f"{p}_{i}" for i in range(6)]
+    c0 = a.columns[0] if a.columns else None
     if k == "Size":
-        return [F.count(F.lit(1)).alias(s[0])], F.col(s[0]).cast("double")
+        return [f"count(1) AS {p}_0"], f"CAST({p}_0 AS DOUBLE)"
     if k == "Completeness":
-        return ([F.count_if(value_of(df, a.columns[0]).isNotNull()).alias(s[0]), F.count(F.lit(1)).alias(s[1])],
-                F.try_divide(F.col(s[0]).cast("double"), F.col(s[1])))
+        return [f"count_if({sql_ref(df, c0)} IS NOT NULL) AS {p}_0", f"count(1) AS {p}_1"], _ratio(p)
     if k == "Compliance":
-        pred = F.expr(a.condition)
-        return ([F.count_if(F.coalesce(pred, F.lit(False))).alias(s[0]), F.count(F.lit(1)).alias(s[1])],
-                F.try_divide(F.col(s[0]).cast("double"), F.col(s[1])))
+        return [f"count_if(coalesce(({a.condition}), false)) AS {p}_0", f"count(1) AS {p}_1"], _ratio(p)
     if k == "PatternMatch":
-        hit = contains_match(value_of(df, a.columns[0]), a.condition)
-        return ([F.count_if(F.coalesce(hit, F.lit(False))).alias(s[0]), F.count(F.lit(1)).alias(s[1])],
-                F.try_divide(F.col(s[0]).cast("double"), F.col(s[1])))
+        return [f"count_if(coalesce({match_sql(df, c0, a.condition)}, false)) AS {p}_0",
+                f"count(1) AS {p}_1"], _ratio(p)
     if k == "Share":
-        numer, denom = share_parts(df, a)
-        d = F.count(F.lit(1)) if denom is None else F.count_if(denom)
-        return ([F.count_if(F.coalesce(numer, F.lit(False))).alias(s[0]), d.alias(s[1])],
-                F.try_divide(F.col(s[0]).cast("double"), F.col(s[1])))
+        numer, denom = share_sql(df, a)
+        d = "count(1)" if denom is None else f"count_if({denom})"
+        return [f"count_if(coalesce({numer}, false)) AS {p}_0", f"{d} AS {p}_1"], _ratio(p)
     if k in ("MinLength", "MaxLength"):
-        ln = F.length(value_of(df, a.columns[0]).cast("string"))
-        agg = F.min(ln) if k == "MinLength" else F.max(ln)
-        return [agg.alias(s[0])], F.col(s[0]).cast("double")
-    if k in ("Minimum", "Maximum"):
-        x = number_of(df, a.columns[0])
-        return [(F.min(x) if k == "Minimum" else F.max(x)).alias(s[0])], F.col(s[0])
-    if k == "Sum":
-        return [F.sum(number_of(df, a.columns[0])).alias(s[0])], F.col(s[0])
+        fn = "min" if k == "MinLength" else "max"
+        return [f"{fn}(length({_text(df, c0)})) AS {p}_0"], f"CAST({p}_0 AS DOUBLE)"
+    if k in ("Minimum", "Maximum", "Sum"):
+        fn = {"Minimum": "min", "Maximum": "max", "Sum": "sum"}[k]
+        return [f"{fn}({number_sql(df, c0)}) AS {p}_0"], f"{p}_0"
     if k == "Mean":
-        x = number_of(df, a.columns[0])
-        return [F.sum(x).alias(s[0]), F.count(x).alias(s[1])], F.try_divide(F.col(s[0]), F.col(s[1]))
+        x = number_sql(df, c0)
+        return [f"sum({x}) AS {p}_0", f"count({x}) AS {p}_1"], f"try_divide({p}_0, {p}_1)"
     if k == "StandardDeviation":
-        return [F.stddev_pop(number_of(df, a.columns[0])).alias(s[0])], F.col(s[0])
+        return [f"stddev_pop({number_sql(df, c0)}) AS {p}_0"], f"{p}_0"
     if k == "Correlation":
-        x, y = number_of(df, a.columns[0]), number_of(df, a.columns[1])
-        return ([F.regr_sxy(y, x).alias(s[0]), F.regr_sxx(y, x).alias(s[1]), F.regr_syy(y, x).alias(s[2])],
-                F.try_divide(F.col(s[0]), F.sqrt(F.col(s[1]) * F.col(s[2]))))
+        x, y = number_sql(df, a.columns[0]), number_sql(df, a.columns[1])
+        return ([f"regr_sxy({y}, {x}) AS {p}_0", f"regr_sxx({y}, {x}) AS {p}_1", f"regr_syy({y}, {x}) AS {p}_2"],
+                f"try_divide({p}_0, sqrt({p}_1 * {p}_2))")
     if k == "ApproxCountDistinct":
-        v = value_of(df, a.columns[0]).cast("string")
-        return ([F.hll_sketch_agg(v, HLL_LG_K).alias(s[0])],
-                F.hll_sketch_estimate(F.col(s[0])).cast("double"))
+        return [f"hll_sketch_agg({_text(df, c0)}, {HLL_LG_K}) AS {p}_0"], f"CAST(hll_sketch_estimate({p}_0) AS DOUBLE)"
     if k == "ApproxQuantile":
-        x = number_of(df, a.columns[0])
-        return ([F.percentile_approx(x, float(a.quantile), QUANTILE_ACCURACY).alias(s[0])], F.col(s[0]))
+        return ([f"percentile_approx({number_sql(df, c0)}, {float(a.quantile)!r}, {QUANTILE_ACCURACY}) AS {p}_0"],
+                f"{p}_0")
     raise ValueError(f"not a scan metric: {k}")
 
 
+def scan_state(df: DataFrame, a: Analyzer, p: str) -> tuple[list[Column], Column]:
+    """The aggregates and value of :func:`scan_state_sql` as Columns."""
+    parts, value = scan_state_sql(df, a, p)
+    return [F.expr(x) for x in parts], F.expr(value)
+
+
+def _metric_row_sql(a: Analyzer, value: str, name: str | None = None) -> str:
+    return (f"named_struct('metric_key', {sql_string(a.key)}, 'entity', {sql_string(a.entity)}, "
+            f"'instance', {sql_string(a.instance)}, 'name', {sql_string(name or a.name)}, "
+            f"'value', CAST({value} AS DOUBLE))")
+
+
 def _metric_row(a: Analyzer, value: Column, name: str | None = None) -> Column:
     return F.struct(F.lit(a.key).alias("metric_key"), F.lit(a.entity).alias("entity"),
                     F.lit(a.instance).alias("instance"), F.lit(name or a.name).alias("name"),
@@ -238,13 +273,17 @@ METRIC_COLUMNS = ["metric_key", "entity", "instance", "name", "value"]
 
 
 def scan_metrics(df: DataFrame, analyzers) -> DataFrame:
-    """All scan metrics in one aggregation, returned as one row per metric."""
+    """All scan metrics in one aggregation, returned as one row per metric.
+
+    The aggregation is written as SQL text, so a run with hundreds of metrics
+    costs two planner calls rather than thousands of expression objects.
+    """
     aggs, rows = [], []
     for i, a in enumerate(analyzers):
-        parts, value = scan_state(df, a, f"m{i}")
+        parts, value = scan_state_sql(df, a, f"m{i}")
         aggs.extend(parts)
-        rows.append(_metric_row(a, value))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+        rows.append(_metric_row_sql(a, value))
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 # ------------------------------------------------------------ frequency metrics
