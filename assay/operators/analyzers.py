@@ -350,29 +350,32 @@ def _frequency_rows(summary: DataFrame, analyzers, index) -> DataFrame:
 # ---------------------------------------------------------- mutual information
 
 def mutual_information_from_counts(pairs: DataFrame, weight: str | None = None) -> DataFrame:
-    """Mutual information (natural log) of columns ``a`` and ``b`` of ``pairs``.
+    """Mutual information (natural log) of columns ``a`` and ``b`` for every ``pair`` id.
 
-    ``pairs`` holds rows (or pre-counted rows with a ``weight`` column) where
-    at least one of ``a``, ``b`` is non-null.  A ``cube`` gives the joint
-    counts, both marginals (with the count of rows whose other side is
-    present) and the total in one shuffle.  With f, fa, fb and M as usual:
+    ``pairs`` holds rows ``(pair, a, b)`` (or pre-counted rows with a
+    ``weight`` column) where at least one of ``a``, ``b`` is non-null.  One
+    grouping-sets aggregation gives, for all pairs at once, the joint counts,
+    both marginals (with the count of rows whose other side is present) and
+    the totals in a single shuffle; partial aggregation happens before it,
+    so a hot value costs one row per task.  With f, fa, fb and M as usual:
 
         MI = (Σ f ln f − Σ_a g_a ln f_a − Σ_b g_b ln f_b) / M + (P / M) ln M
 
     where g_a counts rows with value a whose b is present and P counts rows
     with both present; half-null rows count in M and the marginals only.
-    Returns one row with column ``value``; null when M = 0.
+    Returns ``(pair, value)``; value is null when M = 0.
     """
     w = F.lit(1).cast("long") if weight is None else F.col(weight)
-    cubed = (pairs.withColumn("_w", w)
-             .cube("a", "b")
-             .agg(F.sum("_w").alias("n"),
-                  F.sum(F.when(F.col("a").isNotNull(), F.col("_w"))).alias("na"),
-                  F.sum(F.when(F.col("b").isNotNull(), F.col("_w"))).alias("nb"),
-                  F.grouping_id().alias("g")))
+    sets = [["pair", "a", "b"], ["pair", "a"], ["pair", "b"], ["pair"]]
+    counted = (pairs.withColumn("_w", w)
+               .groupingSets(sets, "pair", "a", "b")
+               .agg(F.sum("_w").alias("n"),
+                    F.sum(F.when(F.col("a").isNotNull(), F.col("_w"))).alias("na"),
+                    F.sum(F.when(F.col("b").isNotNull(), F.col("_w"))).alias("nb"),
+                    F.grouping_id().alias("g")))
     both = (F.col("g") == 0) & F.col("a").isNotNull() & F.col("b").isNotNull()
     n = F.col("n").cast("double")
-    stats = cubed.agg(
+    stats = counted.groupBy("pair").agg(
         F.max(F.when(F.col("g") == 3, n)).alias("m"),
         F.sum(F.when(both, n * F.ln(n))).alias("sff"),
         F.sum(F.when(both, n)).alias("p"),
@@ -387,20 +390,30 @@ def mutual_information_from_counts(pairs: DataFrame, weight: str | None = None)
         return F.coalesce(F.col(name), F.lit(0.0))
 
     value = F.when(m > 0, (z("sff") - z("sa") - z("sb")) / m + (z("p") / m) * F.ln(m))
-    return stats.select(value.alias("value"))
+    return stats.select("pair", value.alias("value"))
 
 
-def mutual_information_pairs(df: DataFrame, a: str, b: str) -> DataFrame:
-    sub = df.select(value_of(df, a).cast("string").alias("a"), value_of(df, b).cast("string").alias("b"))
-    return sub.where(F.col("a").isNotNull() | F.col("b").isNotNull())
+def mutual_information_pairs(df: DataFrame, pairs) -> DataFrame:
+    """``(pair, a, b)`` rows for every column pair, keeping rows where one side is present."""
+    entries = [F.struct(F.lit(i).alias("pair"), value_of(df, a).cast("string").alias("a"),
+                        value_of(df, b).cast("string").alias("b")) for i, (a, b) in enumerate(pairs)]
+    exploded = df.select(F.inline(F.array(*entries)))
+    return exploded.where(F.col("a").isNotNull() | F.col("b").isNotNull())
+
+
+def mutual_information_rows(values: DataFrame, analyzers) -> DataFrame:
+    """Metric rows from ``(pair, value)``, pair ``i`` being ``analyzers[i]``."""
+    chooser = None
+    for i, a in enumerate(analyzers):
+        row = F.array(_metric_row(a, F.col("value")))
+        chooser = F.when(F.col("pair") == i, row) if chooser is None else chooser.when(F.col("pair") == i, row)
+    return values.select(F.inline(chooser))
 
 
 def mutual_information_metrics(df: DataFrame, analyzers) -> DataFrame:
-    parts = []
-    for a in analyzers:
-        mi = mutual_information_from_counts(mutual_information_pairs(df, a.columns[0], a.columns[1]))
-        parts.append(mi.select(F.inline(F.array(_metric_row(a, F.col("value"))))))
-    return reduce(DataFrame.unionByName, parts)
+    """Every mutual information metric from one exploded scan and one grouping-sets shuffle."""
+    pairs = mutual_information_pairs(df, [a.columns for a in analyzers])
+    return mutual_information_rows(mutual_information_from_counts(pairs), analyzers)
 
 
 # --------------------------------------------------------------- distributions
