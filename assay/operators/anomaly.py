@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assay.operators import analyzers as A
+from assay.operators import history as H
 from assay.operators.history import tag_key
 
 # Watched metrics of the anomaly suite and the largest allowed growth ratio of each.
@@ -65,3 +67,19 @@ def status(judged: DataFrame) -> DataFrame:
     """One row: ``Warning`` when any point is anomalous, else ``Success``."""
     return judged.agg(F.when(F.max(F.col("is_anomaly").cast("int")) == 1, F.lit("Warning"))
                       .otherwise(F.lit("Success")).alias("status"))
+
+
+def check_against_history(df: DataFrame, analyzers, history_path: str, dataset_date: int, tags: dict,
+                          limits: dict | None = None) -> tuple[str, DataFrame]:
+    """Measure ``analyzers`` on ``df``, save them to the history, and judge every watched series.
+
+    Returns the overall status and, when it is ``Warning``, the judged
+    history of the watched metrics (else an empty table of the same shape).
+    Saving first makes the new run part of the series it is judged in; only
+    runs carrying the same tags are compared.
+    """
+    limits = limits or WATCHED_LIMITS
+    H.save_points(H.metrics_to_points(A.run_analysis(df, analyzers), dataset_date, tags), history_path)
+    judged = judge_points(H.filter_tags(H.load_points(df.sparkSession, history_path), tags), limits)
+    anomalous = judged.where("is_anomaly").limit(1).count() > 0
+    return ("Warning" if anomalous else "Success"), (judged if anomalous else judged.limit(0))

@@ -119,6 +119,14 @@ def with_source_file(df: DataFrame, name: str = "source_file") -> DataFrame:
 
 # ------------------------------------------------------------ child records
 
+def explode_records(df: DataFrame, array_col: str, keep=()) -> DataFrame:
+    """One row per element of an array of structs, one column per struct field.
+
+    Null or empty arrays give no rows; ``keep`` columns are carried along.
+    """
+    return df.select(*keep, F.inline(F.col(array_col)))
+
+
 def explode_pending_transactions(df: DataFrame) -> DataFrame:
     """One row per pending transaction of a record, amounts as numbers, dates strict."""
     p = F.col("payload")

@@ -78,3 +78,15 @@ def test_filter_tags_requires_every_pair(spark):
                           (0, {"tag": "Backfill"}, "Dataset", "*", "Size", 1.0),
                           (0, None, "Dataset", "*", "Size", 1.0)])
     assert H.filter_tags(pts, {"tag": "backfill"}).count() == 1
+
+
+def test_check_against_history_warns_on_growth(spark, tmp_path):
+    path = str(tmp_path / "watched")
+    small = spark.createDataFrame([("1",), ("2",)], "v string")
+    big = spark.createDataFrame([(str(i),) for i in range(20)], "v string")
+    watched = [A.Size(), A.single("Sum", "v")]
+    status, _ = N.check_against_history(small, watched, path, 0, {"feed": "x"})
+    assert status == "Success"
+    status, judged = N.check_against_history(big, watched, path, DAY, {"feed": "x"})
+    assert status == "Warning"
+    assert {r["name"] for r in judged.where("is_anomaly").collect()} == {"Size", "Sum"}
