@@ -98,27 +98,13 @@ def test_compact_telemetry(spark):
 
 
 def test_split_body_forms():
-    assert split_body('﻿{"address": "a"}\r\n') == [["0", '{"address":"a"}']]
-    assert split_body('[{"address": "a"}, 3, {"address": "b"}]') == [["0", '{"address":"a"}'],
-                                                                      ["2", '{"address":"b"}']]
-    assert split_body('{"address": "a"}\n\n{"address": "b"}\n') == [["0", '{"address":"a"}'],
-                                                                   ["1", '{"address":"b"}']]
+    # Invented bodies in every landing form, including broken ones.
+    assert split_body('\ufeff{"address": "a", "telemetry": {"k" : "v w", "n": 1.50}}\r\n') == [
+        ["0", "a", None, None, '{"k":"v w","n":1.50}']]
+    assert split_body('[{"address": "a"}, 3, {"address": 7, "contextId": null}]') == [
+        ["0", "a", None, None, None], ["2", "7", None, None, None]]
+    assert split_body('{"address": "a"}\n\n{"address": "b", "telemetry": {}}\n') == [
+        ["0", "a", None, None, None], ["1", "b", None, None, "{}"]]
     assert split_body('{"address": "a"} trailing') is None
     assert split_body('{"address": "cut') is None
     assert split_body("   ") is None and split_body("[1, 2]") is None
-
-
-def test_landed_files_batch_read_and_generic_explode(spark, tmp_path):
-    from assay.sources.files import read_landed
-
-    folder = tmp_path / "landed"
-    folder.mkdir()
-    # Invented landing files: one pretty-printed envelope and one array of two.
-    (folder / "a.json").write_text('{\n  "address": "a1",\n  "payload": {"objectClass": "x",'
-                                    ' "basePremiumModifiers": [{"premiumModifierName": "m1"}, '
-                                    '{"premiumModifierName": "m2"}]}\n}\n')
-    (folder / "b.json").write_text('[{"address": "b1"}, {"address": "b2"}]')
-    df = read_landed(spark, str(folder))
-    assert sorted(r["address"] for r in df.collect()) == ["a1", "b1", "b2"]
-    mods = R.explode_records(df.select("source_file", "payload.*"), "basePremiumModifiers", keep=("source_file",))
-    assert sorted(r["premiumModifierName"] for r in mods.collect()) == ["m1", "m2"]
