@@ -199,3 +199,21 @@ ANOMALY_DAILY_MINIMUM_SQL = _daily_anomaly_sql("balance_min", 10.0, True, True)
 ANOMALY_DAILY_SUM_SQL = _daily_anomaly_sql("balance_sum", 5.0, True, True)
 ANOMALY_DAILY_MAX_LENGTH_SQL = _daily_anomaly_sql("telemetry_max_length", 2.0, True, False)
 ANOMALY_DAILY_COMPLIANCE_SQL = _daily_anomaly_sql("balance_non_negative", 1.0, False, True)
+
+
+def _judged_sql(limit_case: str, where: str) -> str:
+    return (
+        f"SELECT tags, entity, instance, name, dataset_date, value, previous, "
+        f"CASE WHEN previous IS NULL OR previous = 0 OR isnan(previous) OR isnan(value) THEN NULL "
+        f"ELSE value / previous END AS rate, {limit_case} AS \"limit\", "
+        f"coalesce(CASE WHEN previous IS NULL OR isnan(previous) OR isnan(value) THEN false "
+        f"WHEN previous = 0 THEN value > 0 ELSE value / previous > {limit_case} END, false) AS is_anomaly "
+        f"FROM (SELECT *, lag(value) OVER (PARTITION BY list_sort(map_entries(tags)), entity, instance, name "
+        f"ORDER BY dataset_date) AS previous FROM ({_POINTS}) {where})")
+
+
+_LIMITS = "CASE name " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in N.WATCHED_LIMITS.items()) + " END"
+
+ANOMALY_SUITE_SQL = _judged_sql(_LIMITS, f"WHERE name IN ({', '.join(repr(n) for n in WATCHED_NAMES)})")
+ANOMALY_RELATIVE_RATE_SQL = ("SELECT tags, entity, instance, name, dataset_date, value, previous, rate, is_anomaly "
+                             f"FROM ({_judged_sql('2.0', '')})")

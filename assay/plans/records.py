@@ -170,3 +170,36 @@ EXPLODE_FUND_ALLOCATIONS_SQL = (
 QUARANTINE_KEYS_SQL = _union([
     f"SELECT source_file AS source_reference, payload.objectClass AS object_class, payload.accountName AS account_name, "
     f"{_ISSUE} AS issue FROM envelopes WHERE {_ISSUE} IS NOT NULL"])
+
+_STRICT_SHAPE = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}[+-][0-9]{4}$"
+
+
+def _strict(c: str) -> str:
+    return (f"timezone('UTC', CASE WHEN regexp_matches({c}, '{_STRICT_SHAPE}') "
+            f"THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%S.%g%z') END)")
+
+
+EXPLODE_PENDING_TRANSACTIONS_SQL = (
+    "SELECT source_reference, CAST(pos - 1 AS INTEGER) AS position, agreement_number, account_id, "
+    "t.type AS type, t.sourceAccountId AS source_account_id, " + _num("t.amount") + " AS amount, "
+    + _num("t.units") + " AS units, " + _strict("t.date") + " AS date FROM ("
+    "SELECT source_file AS source_reference, payload.agreementNumber AS agreement_number, "
+    "payload.accountId AS account_id, unnest(payload.pendingTransactions) AS t, "
+    "unnest(generate_series(1, len(payload.pendingTransactions))) AS pos FROM envelopes "
+    "WHERE len(payload.pendingTransactions) > 0)")
+
+EXPLODE_CONTACTS_SQL = (
+    "SELECT source_reference, CAST(pos - 1 AS INTEGER) AS position, agreement_number, agreement_component_id, "
+    "coverage_id, c.contactId AS contact_id, c.crmId AS crm_id, c.contactType AS contact_type, c.gender AS gender, "
+    + _strict("c.dateOfBirth") + " AS date_of_birth FROM ("
+    "SELECT source_file AS source_reference, payload.agreementNumber AS agreement_number, "
+    "payload.agreementComponentId AS agreement_component_id, payload.coverageId AS coverage_id, "
+    "unnest(payload.contacts.contact) AS c, unnest(generate_series(1, len(payload.contacts.contact))) AS pos "
+    "FROM envelopes WHERE len(payload.contacts.contact) > 0)")
+
+COMPACT_TELEMETRY_SQL = (
+    "SELECT source_file, valid, compact AS telemetry_compact, CAST(length(telemetry) AS INTEGER) AS length_before, "
+    "CAST(length(compact) AS INTEGER) AS length_after FROM (SELECT source_file, telemetry, valid, "
+    "CASE WHEN valid THEN regexp_replace(telemetry, '(\"(?:[^\"\\\\]|\\\\.)*\")|\\s+', '\\1', 'g') END "
+    "AS compact FROM (SELECT source_file, telemetry, CASE WHEN telemetry IS NOT NULL THEN "
+    "json_valid(telemetry) AND regexp_matches(telemetry, '^\\s*[{]') END AS valid FROM envelopes))")

@@ -42,6 +42,9 @@ PAIRS = [
     (H.anomaly_daily_compliance, H.ANOMALY_DAILY_COMPLIANCE_SQL),
     (I.incremental_partition_metrics, I.INCREMENTAL_PARTITION_METRICS_SQL),
     (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL),
+    (R.explode_pending_transactions, R.EXPLODE_PENDING_TRANSACTIONS_SQL),
+    (R.explode_contacts, R.EXPLODE_CONTACTS_SQL), (R.compact_telemetry, R.COMPACT_TELEMETRY_SQL),
+    (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
 ]
 
 
