@@ -203,3 +203,31 @@ COMPACT_TELEMETRY_SQL = (
     "CASE WHEN valid THEN regexp_replace(telemetry, '(\"(?:[^\"\\\\]|\\\\.)*\")|\\s+', '\\1', 'g') END "
     "AS compact FROM (SELECT source_file, telemetry, CASE WHEN telemetry IS NOT NULL THEN "
     "json_valid(telemetry) AND regexp_matches(telemetry, '^\\s*[{]') END AS valid FROM envelopes))")
+
+_DEC = "^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+
+
+def _decimal(c: str) -> str:
+    return f"TRY_CAST(CASE WHEN regexp_matches(trim({c}), '{_DEC}') THEN trim({c}) END AS DECIMAL(38,19))"
+
+
+_PAID = "regexp_replace(b, '\\[UTC\\]$', '')"
+
+_UNITS = "json_extract_string(b, '$.units')"
+_ALLOCATION = "json_extract_string(b, '$.allocation')"
+
+PARSE_BALANCES_SQL = (
+    "SELECT source_reference, account_name, kind, amount, units, allocation, paid_to, "
+    "CASE kind WHEN 'amount' THEN amount IS NOT NULL WHEN 'fund' THEN units IS NOT NULL OR allocation IS NOT NULL "
+    "ELSE paid_to IS NOT NULL END AS parsed FROM ("
+    "SELECT source_reference, account_name, kind, "
+    f"CASE WHEN kind = 'amount' THEN {_decimal('b')} END AS amount, "
+    f"CASE WHEN kind = 'fund' AND json_valid(b) THEN {_decimal(_UNITS)} END AS units, "
+    f"CASE WHEN kind = 'fund' AND json_valid(b) THEN {_num(_ALLOCATION)} END AS allocation, "
+    f"CASE WHEN kind = 'paid_to_date' AND regexp_matches({_PAID}, '{_ISO}') "
+    f"THEN timezone('UTC', TRY_CAST({_PAID} AS TIMESTAMPTZ)) END AS paid_to FROM ("
+    "SELECT source_file AS source_reference, payload.accountName AS account_name, payload.balance AS b, "
+    "CASE WHEN payload.accountName = 'PX_ACT_FUND' THEN 'fund' WHEN payload.accountName = 'PX_ACT_PAIDTODATE' "
+    "THEN 'paid_to_date' ELSE 'amount' END AS kind FROM envelopes "
+    "WHERE payload.objectClass = 'ins.core.models.HoldingAccount' AND payload.balance IS NOT NULL))")

@@ -44,6 +44,7 @@ PAIRS = [
     (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL),
     (R.explode_pending_transactions, R.EXPLODE_PENDING_TRANSACTIONS_SQL),
     (R.explode_contacts, R.EXPLODE_CONTACTS_SQL), (R.compact_telemetry, R.COMPACT_TELEMETRY_SQL),
+    (R.parse_balances, R.PARSE_BALANCES_SQL),
     (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
 ]
 
