@@ -217,3 +217,10 @@ _LIMITS = "CASE name " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in N.WATCHED_L
 ANOMALY_SUITE_SQL = _judged_sql(_LIMITS, f"WHERE name IN ({', '.join(repr(n) for n in WATCHED_NAMES)})")
 ANOMALY_RELATIVE_RATE_SQL = ("SELECT tags, entity, instance, name, dataset_date, value, previous, rate, is_anomaly "
                              f"FROM ({_judged_sql('2.0', '')})")
+
+HISTORY_LOAD_BY_KEY_SQL = (
+    f"SELECT p.entity, p.instance, p.name, p.value FROM ({_POINTS}) p JOIN ("
+    "SELECT resultKey.dataSetDate AS d, resultKey.tags AS t FROM metric_history "
+    "WHERE resultKey.tags['dataset'] = 'ledger_feed_00000' AND resultKey.tags['kind'] = 'batch' "
+    "ORDER BY d, list_sort(map_entries(t)) LIMIT 1) k "
+    "ON p.dataset_date = k.d AND list_sort(map_entries(p.tags)) = list_sort(map_entries(k.t))")

@@ -317,3 +317,24 @@ def spec_quality_run(spark: SparkSession, folder: str, destination: str | None =
     root = destination or new_run_path(spark, "spec_quality_run")
     table = envelopes(spark, folder)
     return run_specs(spark, job_specs(spark, folder), lambda path, fmt: table, f"{root}/out", f"{root}/history")
+
+
+# ------------------------------------------------------------- reference SQL
+
+_SPEC_COMMON = ("Source.Path AS source_path, Source.Format AS source_format, Destination.Path AS destination_path, "
+                "Destination.Format AS destination_format, Destination.Mode AS destination_mode")
+
+EXPLODE_SPEC_RULES_SQL = (
+    "SELECT spec_id, 'analyser' AS kind, CAST(pos - 1 AS INTEGER) AS position, r.function AS function, "
+    "r.columnName AS column_name, r.condition AS condition, CAST(NULL AS VARCHAR) AS check_name, "
+    "CAST(NULL AS VARCHAR) AS params, CAST(NULL AS VARCHAR) AS multiple_columns, source_path, source_format, "
+    "destination_path, destination_format, destination_mode FROM ("
+    f"SELECT spec_id, {_SPEC_COMMON}, unnest(Rules.Analysers) AS r, "
+    "unnest(generate_series(1, len(Rules.Analysers))) AS pos FROM job_specs WHERE len(Rules.Analysers) > 0) "
+    "WHERE r IS NOT NULL "
+    "UNION ALL "
+    "SELECT spec_id, 'check', CAST(pos - 1 AS INTEGER), r.function, r.columnName, CAST(NULL AS VARCHAR), "
+    "r.checkName, r.params, r.multipleColumns, source_path, source_format, destination_path, destination_format, "
+    f"destination_mode FROM (SELECT spec_id, {_SPEC_COMMON}, unnest(Rules.Checks) AS r, "
+    "unnest(generate_series(1, len(Rules.Checks))) AS pos FROM job_specs WHERE len(Rules.Checks) > 0) "
+    "WHERE r IS NOT NULL")

@@ -10,6 +10,7 @@ from assay.plans import history as H
 from assay.plans import incremental as I
 from assay.plans import landing_quality as L
 from assay.plans import records as R
+from assay.plans import spec as S
 
 from sqlcompare import canonical, duck
 
@@ -44,7 +45,8 @@ PAIRS = [
     (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL),
     (R.explode_pending_transactions, R.EXPLODE_PENDING_TRANSACTIONS_SQL),
     (R.explode_contacts, R.EXPLODE_CONTACTS_SQL), (R.compact_telemetry, R.COMPACT_TELEMETRY_SQL),
-    (R.parse_balances, R.PARSE_BALANCES_SQL),
+    (R.parse_balances, R.PARSE_BALANCES_SQL), (H.history_load_by_key, H.HISTORY_LOAD_BY_KEY_SQL),
+    (S.explode_spec_rules, S.EXPLODE_SPEC_RULES_SQL),
     (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
 ]
 
