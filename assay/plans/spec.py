@@ -23,6 +23,7 @@ from assay.functions.values import DECIMAL_LITERAL
 from assay.operators import analyzers as A
 from assay.operators import checks as C
 from assay.operators import history as H
+from assay.operators.records import PAYLOAD_FIELDS
 from assay.session import new_run_path
 from assay.sources.sinks import normalize_mode, write_table
 from assay.sources.tables import envelopes, job_specs
@@ -338,3 +339,51 @@ EXPLODE_SPEC_RULES_SQL = (
     f"destination_mode FROM (SELECT spec_id, {_SPEC_COMMON}, unnest(Rules.Checks) AS r, "
     "unnest(generate_series(1, len(Rules.Checks))) AS pos FROM job_specs WHERE len(Rules.Checks) > 0) "
     "WHERE r IS NOT NULL")
+
+
+def _validation_sql(valid_names) -> str:
+    names = ", ".join(f"'{n}'" for n in valid_names)
+    metrics = ", ".join(f"'{n}'" for n in A.METRIC_NAMES)
+    checks = ", ".join(f"'{n}'" for n in C.CHECK_FUNCTIONS)
+    dec = "'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+    def as_list(c: str) -> str:
+        return (f"CASE WHEN ltrim({c}) LIKE '[%' THEN from_json({c}, '[\"VARCHAR\"]') "
+                f"ELSE [{c}] END")
+
+    def bad_number(v: str) -> str:
+        return f"({v} IS NOT NULL AND NOT regexp_matches(trim({v}), {dec}))"
+
+    def bad_quantile(v: str) -> str:
+        return (f"({v} IS NULL OR NOT regexp_matches(trim({v}), {dec}) "
+                f"OR TRY_CAST(trim({v}) AS DOUBLE) < 0 OR TRY_CAST(trim({v}) AS DOUBLE) > 1)")
+
+    bounds = " OR ".join(bad_number(f"json_extract_string(params, '$.{k}')") for k in BOUND_KEYS)
+    return (
+        "SELECT spec_id, kind, position, function, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END "
+        "AS status, reason FROM (SELECT *, CASE "
+        "WHEN source_path IS NULL THEN 'no source' "
+        f"WHEN function IS NULL OR NOT (CASE WHEN kind = 'analyser' THEN function IN ({metrics}) "
+        f"ELSE function IN ({checks}) END) THEN 'unknown function' "
+        f"WHEN len(list_filter(named, lambda x: x IS NOT NULL AND NOT list_contains([{names}], x))) > 0 "
+        "THEN 'missing column' "
+        f"WHEN kind = 'analyser' AND function = 'ApproxQuantile' AND {bad_quantile('condition')} THEN 'bad parameter' "
+        "WHEN kind = 'check' AND params IS NOT NULL AND NOT (json_valid(params) AND json_type(params) = 'OBJECT') "
+        "THEN 'bad parameter' "
+        f"WHEN kind = 'check' AND params IS NOT NULL AND ({bounds}) THEN 'bad parameter' "
+        "WHEN kind = 'check' AND function = 'hasApproxQuantile' AND "
+        f"{bad_quantile(chr(40) + 'CASE WHEN json_valid(params) THEN json_extract_string(params, ' + chr(39) + '$.doubleValue' + chr(39) + ') END' + chr(41))} "
+        "THEN 'bad parameter' END AS reason FROM ("
+        "SELECT *, list_concat("
+        f"CASE WHEN (kind = 'analyser' AND function = 'Compliance') OR column_name IS NULL THEN [] "
+        f"ELSE {as_list('column_name')} END, "
+        f"CASE WHEN kind = 'check' AND function <> 'isContainedIn' AND multiple_columns IS NOT NULL "
+        f"THEN {as_list('multiple_columns')} ELSE [] END) AS named "
+        f"FROM ({EXPLODE_SPEC_RULES_SQL})))")
+
+
+# Columns of the landed records that rules may name: the envelope fields and every payload field.
+_ENVELOPE_NAMES = (["source_file", "ingested_at", "address", "transactionId", "payload", "contextId", "telemetry"]
+                   + [f"payload.{f}" for f in PAYLOAD_FIELDS])
+
+SPEC_VALIDATION_SQL = _validation_sql(_ENVELOPE_NAMES)
