@@ -8,6 +8,7 @@ from assay.plans import envelope_checks as K
 from assay.plans import envelope_metrics as M
 from assay.plans import history as H
 from assay.plans import incremental as I
+from assay.plans import landing as W
 from assay.plans import landing_quality as L
 from assay.plans import records as R
 from assay.plans import spec as S
@@ -47,6 +48,7 @@ PAIRS = [
     (R.explode_contacts, R.EXPLODE_CONTACTS_SQL), (R.compact_telemetry, R.COMPACT_TELEMETRY_SQL),
     (R.parse_balances, R.PARSE_BALANCES_SQL), (H.history_load_by_key, H.HISTORY_LOAD_BY_KEY_SQL),
     (S.explode_spec_rules, S.EXPLODE_SPEC_RULES_SQL), (S.spec_validation, S.SPEC_VALIDATION_SQL),
+    (W.parse_raw_files, W.PARSE_RAW_FILES_SQL), (W.quarantine_raw_files, W.QUARANTINE_RAW_FILES_SQL),
     (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
 ]
 
