@@ -60,3 +60,14 @@ DUPLICATE_LANDINGS_SQL = (
     "SELECT transactionId, count(*) AS copies, count(DISTINCT payload) AS distinct_payloads, "
     "min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at FROM envelopes "
     "WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) > 1")
+
+_STAMP = "payload.sysAudit.sysTxDateStamp"
+_STRICT_STAMP = (f"CASE WHEN regexp_matches({_STAMP}, "
+                 "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}[.][0-9]{3}[+-][0-9]{4}$') "
+                 f"THEN try_strptime({_STAMP}, '%Y-%m-%dT%H:%M:%S.%g%z') END")
+
+LANDING_DELAY_SQL = (
+    "SELECT day, count(*) AS records, count(delay) AS stamped, avg(delay) AS mean_delay_seconds, "
+    f"max(delay) AS max_delay_seconds, count_if(coalesce(delay > {LATE_AFTER_SECONDS}, false)) AS late_records "
+    "FROM (SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS day, "
+    f"epoch_us(ingested_at) / 1e6 - epoch_us({_STRICT_STAMP}) / 1e6 AS delay FROM envelopes) GROUP BY day")

@@ -43,7 +43,7 @@ PAIRS = [
     (H.anomaly_daily_max_length, H.ANOMALY_DAILY_MAX_LENGTH_SQL),
     (H.anomaly_daily_compliance, H.ANOMALY_DAILY_COMPLIANCE_SQL),
     (I.incremental_partition_metrics, I.INCREMENTAL_PARTITION_METRICS_SQL),
-    (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL),
+    (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL), (L.landing_delay, L.LANDING_DELAY_SQL),
     (R.explode_pending_transactions, R.EXPLODE_PENDING_TRANSACTIONS_SQL),
     (R.explode_contacts, R.EXPLODE_CONTACTS_SQL), (R.compact_telemetry, R.COMPACT_TELEMETRY_SQL),
     (R.parse_balances, R.PARSE_BALANCES_SQL), (H.history_load_by_key, H.HISTORY_LOAD_BY_KEY_SQL),
