@@ -272,17 +272,25 @@ def _metric_row(a: Analyzer, value: Column, name: str | None = None) -> Column:
 METRIC_COLUMNS = ["metric_key", "entity", "instance", "name", "value"]
 
 
-def scan_metrics(df: DataFrame, analyzers) -> DataFrame:
+def scan_metrics(df: DataFrame, analyzers, data_types=()) -> DataFrame:
     """All scan metrics in one aggregation, returned as one row per metric.
 
+    ``data_types`` (DataType analyzers) ride along in the same aggregation as
+    one count per value class, reported as ``DataType.ratio.<class>`` rows.
     The aggregation is written as SQL text, so a run with hundreds of metrics
     costs two planner calls rather than thousands of expression objects.
     """
-    aggs, rows = [], []
+    aggs, rows = ["count(1) AS rows_total"], []
     for i, a in enumerate(analyzers):
         parts, value = scan_state_sql(df, a, f"m{i}")
         aggs.extend(parts)
         rows.append(_metric_row_sql(a, value))
+    for i, a in enumerate(data_types):
+        k = class_sql(df, a.columns[0])
+        for j, cls in enumerate(VALUE_CLASSES):
+            aggs.append(f"count_if({k} = {sql_string(cls)}) AS t{i}_{j}")
+            rows.append(_metric_row_sql(a, f"try_divide(CAST(t{i}_{j} AS DOUBLE), rows_total)",
+                                        name=f"DataType.ratio.{cls}"))
     return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
@@ -420,15 +428,14 @@ def mutual_information_metrics(df: DataFrame, analyzers) -> DataFrame:
 
 def data_type_counts(df: DataFrame, columns) -> DataFrame:
     """``(instance, class, count, ratio)``: every value in exactly one class; ratio over all rows."""
-    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs, rows = ["count(1) AS n"], []
     for i, c in enumerate(columns):
-        k = value_class(value_of(df, c))
-        aggs += [F.count_if(k == cls).alias(f"c{i}_{cls}") for cls in VALUE_CLASSES]
-    rows = [F.struct(F.lit(c).alias("instance"), F.lit(cls).alias("class"),
-                     F.col(f"c{i}_{cls}").alias("count"),
-                     F.try_divide(F.col(f"c{i}_{cls}").cast("double"), F.col("n")).alias("ratio"))
-            for i, c in enumerate(columns) for cls in VALUE_CLASSES]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+        k = class_sql(df, c)
+        for j, cls in enumerate(VALUE_CLASSES):
+            aggs.append(f"count_if({k} = {sql_string(cls)}) AS c{i}_{j}")
+            rows.append(f"named_struct('instance', {sql_string(c)}, 'class', {sql_string(cls)}, "
+                        f"'count', c{i}_{j}, 'ratio', try_divide(CAST(c{i}_{j} AS DOUBLE), n))")
+    return df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))")
 
 
 def histogram(df: DataFrame, columns, top: int = HISTOGRAM_TOP) -> DataFrame:
@@ -518,27 +525,24 @@ def _key_of(table: dict) -> Column:
 def run_analysis(df: DataFrame, analyzers) -> DataFrame:
     """``(metric_key, entity, instance, name, value)`` for every analyzer.
 
-    Scan metrics share one aggregation, frequency metrics one shuffle, each
-    mutual information one cube.  Data types and histograms appear as
-    ``DataType.<class>`` / ``Histogram.abs.<value>`` style metric rows.
+    Scan metrics and data-type counts share one aggregation, frequency
+    metrics one shuffle, all mutual-information pairs one grouping-sets
+    shuffle.  Data types, histograms and KLL buckets appear as
+    ``DataType.ratio.<class>`` / ``Histogram.abs.<value>`` /
+    ``KLLSketch.bucket.<b>`` metric rows.
     """
     unique = list(dict.fromkeys(analyzers))
     scan = [a for a in unique if a.name in SCAN_KINDS]
     freq = [a for a in unique if a.name in FREQUENCY_KINDS]
     mi = [a for a in unique if a.name == "MutualInformation"]
     parts = []
-    if scan:
-        parts.append(scan_metrics(df, scan))
+    types, hists, klls = (_by_column(unique, kind) for kind in ("DataType", "Histogram", "KLLSketch"))
+    if scan or types:
+        parts.append(scan_metrics(df, scan, list(types.values())))
     if freq:
         parts.append(frequency_metrics(df, freq))
     if mi:
         parts.append(mutual_information_metrics(df, mi))
-    types, hists, klls = (_by_column(unique, kind) for kind in ("DataType", "Histogram", "KLLSketch"))
-    if types:
-        t = data_type_counts(df, list(types))
-        parts.append(t.select(_key_of(types).alias("metric_key"), F.lit("Column").alias("entity"), "instance",
-                              F.concat(F.lit("DataType.ratio."), F.col("class")).alias("name"),
-                              F.col("ratio").alias("value")))
     if hists:
         h = histogram(df, list(hists))
         label = F.coalesce(F.col("value"), F.lit("NullValue"))
