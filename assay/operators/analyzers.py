@@ -321,9 +321,11 @@ def frequency_summary(freq: DataFrame, count_col: str = "count") -> DataFrame:
     )
 
 
-def frequency_value(kind: str) -> Column:
-    groups, total = F.col("groups").cast("double"), F.col("total").cast("double")
-    singles = F.col("singles").cast("double")
+def frequency_value(kind: str, i: int) -> Column:
+    """The value of a frequency metric from the pivoted summary columns of set ``i``."""
+    groups = F.coalesce(F.col(f"groups{i}"), F.lit(0)).cast("double")
+    total = F.coalesce(F.col(f"total{i}"), F.lit(0)).cast("double")
+    singles = F.coalesce(F.col(f"singles{i}"), F.lit(0)).cast("double")
     if kind == "CountDistinct":
         return groups
     if kind == "Distinctness":
@@ -333,7 +335,7 @@ def frequency_value(kind: str) -> Column:
     if kind == "UniqueValueRatio":
         return F.try_divide(singles, groups)
     if kind == "Entropy":
-        return F.when(total > 0, F.ln(total) - F.try_divide(F.col("f_ln_f"), total))
+        return F.when(total > 0, F.ln(total) - F.try_divide(F.col(f"f_ln_f{i}"), total))
     raise ValueError(kind)
 
 
@@ -345,14 +347,14 @@ def frequency_metrics(df: DataFrame, analyzers) -> DataFrame:
 
 
 def _frequency_rows(summary: DataFrame, analyzers, index) -> DataFrame:
-    by_set = {}
-    for a in analyzers:
-        by_set.setdefault(index[a.columns], []).append(_metric_row(a, frequency_value(a.name)))
-    chooser = None
-    for i, rows in by_set.items():
-        arr = F.array(*rows)
-        chooser = F.when(F.col("set") == i, arr) if chooser is None else chooser.when(F.col("set") == i, arr)
-    return summary.select(F.inline(chooser))
+    """One row per analyzer, also for a column set with no present value (its set has no summary row)."""
+    aggs = []
+    for i in sorted(set(index.values())):
+        here = F.col("set") == i
+        aggs += [F.max(F.when(here, F.col(c))).alias(f"{c}{i}") for c in ("groups", "total", "singles", "f_ln_f")]
+    pivoted = summary.agg(*aggs)
+    rows = [_metric_row(a, frequency_value(a.name, index[a.columns])) for a in analyzers]
+    return pivoted.select(F.inline(F.array(*rows)))
 
 
 # ---------------------------------------------------------- mutual information
@@ -410,12 +412,10 @@ def mutual_information_pairs(df: DataFrame, pairs) -> DataFrame:
 
 
 def mutual_information_rows(values: DataFrame, analyzers) -> DataFrame:
-    """Metric rows from ``(pair, value)``, pair ``i`` being ``analyzers[i]``."""
-    chooser = None
-    for i, a in enumerate(analyzers):
-        row = F.array(_metric_row(a, F.col("value")))
-        chooser = F.when(F.col("pair") == i, row) if chooser is None else chooser.when(F.col("pair") == i, row)
-    return values.select(F.inline(chooser))
+    """Metric rows from ``(pair, value)``, pair ``i`` being ``analyzers[i]``; a pair without rows is null."""
+    pivoted = values.agg(*[F.max(F.when(F.col("pair") == i, F.col("value"))).alias(f"v{i}")
+                           for i in range(len(analyzers))])
+    return pivoted.select(F.inline(F.array(*[_metric_row(a, F.col(f"v{i}")) for i, a in enumerate(analyzers)])))
 
 
 def mutual_information_metrics(df: DataFrame, analyzers) -> DataFrame:
