@@ -504,7 +504,7 @@ def kll_bucket_table(df: DataFrame, columns, buckets: int = 100) -> DataFrame:
         cum = [0] + [min(max(int(round(n * r)), 0), n) for r in ranks[f"r{j}"]] + [n]
         for k in range(1, len(cum)):
             cum[k] = max(cum[k], cum[k - 1])
-        rows += [(c, b, edges[b], edges[b + 1] if b < buckets - 1 else hi, cum[b + 1] - cum[b])
+        rows += [(c, b, edges[b], edges[b + 1], cum[b + 1] - cum[b])
                  for b in range(buckets)]
     return spark.createDataFrame(rows, schema)
 
