@@ -117,7 +117,8 @@ def route(normalized: DataFrame) -> DataFrame:
         "entity", F.when(F.col("issue").isNotNull(), F.lit(QUARANTINE)).otherwise(entity_of(cls, acct)))
 
 
-def _column(routed: DataFrame, entity: Entity, name: str) -> Column:
+def entity_column(routed: DataFrame, entity: Entity, name: str) -> Column:
+    """One output column of an entity table: a normalized column, a derived one, or null when absent."""
     source = entity.derived.get(name, name)
     if source not in routed.columns:
         return F.lit(None).cast("string").alias(name)
@@ -131,7 +132,7 @@ def _column(routed: DataFrame, entity: Entity, name: str) -> Column:
 def entity_table(routed: DataFrame, name: str) -> DataFrame:
     """The rows routed to ``name``, with that entity's columns in order."""
     entity = ENTITY_BY_NAME[name]
-    return routed.where(F.col("entity") == name).select(*[_column(routed, entity, c) for c in entity.columns])
+    return routed.where(F.col("entity") == name).select(*[entity_column(routed, entity, c) for c in entity.columns])
 
 
 def quarantine_table(routed: DataFrame) -> DataFrame:

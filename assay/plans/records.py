@@ -73,24 +73,24 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def entity_drop_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Coverage and account entity rows without their configured drop sets.
+    """Coverage and account entity rows without their configured drop sets, from one scan.
 
     Tables of different shapes are returned together as
     ``(entity, source_reference, kept_columns, record)`` where ``record`` is
     the kept columns as JSON text.
     """
-    routed = _routed(spark, folder)
-    parts = []
-    for name in E.DROP_COLUMNS:
-        table = E.drop_configured_columns(E.entity_table(routed, name), name)
-        kept = [c for c in table.columns]
-        parts.append(table.select(F.lit(name).alias("entity"), "source_reference",
-                                  F.array(*[F.lit(c) for c in kept]).alias("kept_columns"),
-                                  F.to_json(F.struct(*kept)).alias("record")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    routed = _routed(spark, folder).where(F.col("entity").isin(*E.DROP_COLUMNS))
+    kept = {name: [c for c in E.ENTITY_BY_NAME[name].columns if c not in E.DROP_COLUMNS[name]]
+            for name in E.DROP_COLUMNS}
+    names = record = None
+    for name, cols in kept.items():
+        entity = E.ENTITY_BY_NAME[name]
+        here = F.col("entity") == name
+        listed = F.array(*[F.lit(c) for c in cols])
+        text = F.to_json(F.struct(*[E.entity_column(routed, entity, c) for c in cols]))
+        names = F.when(here, listed) if names is None else names.when(here, listed)
+        record = F.when(here, text) if record is None else record.when(here, text)
+    return routed.select("entity", "source_reference", names.alias("kept_columns"), record.alias("record"))
 
 
 def filter_known_classes(spark: SparkSession, folder: str) -> DataFrame:
