@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from assay.functions.values import DECIMAL_LITERAL
 from assay.operators import analyzers as A
 from assay.operators.profile import profile
+from assay.session import work_path
+from assay.sources.sinks import write_table
 from assay.sources.tables import envelopes
 
 COMPLETENESS_FIELDS = ("address", "transactionId", "contextId", "telemetry", "payload.transactionDate",
@@ -194,9 +196,17 @@ def shipped_metrics(riders: bool = True) -> list:
     return out
 
 
-def suite_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipped metric list in one run, as stamped rows of the metrics table."""
-    return A.metrics_table(_values(spark, folder, shipped_metrics()))
+def suite_analysis(spark: SparkSession, folder: str, metrics_path: str | None = None) -> DataFrame:
+    """The shipped metric list in one run, as stamped rows appended to the metrics table.
+
+    The run's rows (one per successful metric, all with one time stamp) are
+    materialised once, appended to the metrics table at ``metrics_path`` (a
+    table shared by all runs under the work folder by default) and returned.
+    """
+    table = A.metrics_table(_values(spark, folder, shipped_metrics()))
+    rows = spark.createDataFrame(table.collect(), table.schema)
+    write_table(rows, metrics_path or work_path(spark, "metrics"), "parquet", "append")
+    return rows
 
 
 # ------------------------------------------------------------- reference SQL
