@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: metrics, checks, profiles, history, anomalies, state, records, entities."""

@@ -1,0 +1 @@
+"""Named jobs over the tables of a data folder, each a function of (spark, folder)."""
