@@ -90,3 +90,26 @@ def test_check_against_history_warns_on_growth(spark, tmp_path):
     status, judged = N.check_against_history(big, watched, path, DAY, {"feed": "x"})
     assert status == "Warning"
     assert {r["name"] for r in judged.where("is_anomaly").collect()} == {"Size", "Sum"}
+
+
+def test_nested_json_round_trip(spark, tmp_path):
+    path = str(tmp_path / "nested")
+    pts = _points(spark, [(5, {"kind": "batch"}, "Dataset", "*", "Size", 3.0),
+                          (5, {"kind": "batch"}, "Multicolumn", "a,b", "MutualInformation", float("nan")),
+                          (9, {"kind": "batch"}, "Column", "a", "Mean", 1.5)])
+    H.write_nested_json(pts, path)
+    back = H.points_from_nested(H.read_nested_json(spark, path, whole_files=False)).collect()
+    got = sorted((r["dataset_date"], r["name"], "nan" if math.isnan(r["value"]) else r["value"]) for r in back)
+    assert got == [(5, "MutualInformation", "nan"), (5, "Size", 3.0), (9, "Mean", 1.5)]
+
+
+def test_nested_json_array_file(spark, tmp_path):
+    # An invented saved history: one file holding a JSON array of two runs.
+    path = tmp_path / "history.json"
+    path.write_text('[{"resultKey": {"dataSetDate": 1, "tags": {"tag": "x"}}, "analyzerContext": {"metricMap": ['
+                    '{"analyzer": {"analyzerName": "Size"}, "metric": {"metricName": "DoubleMetric", '
+                    '"entity": "Dataset", "instance": "*", "name": "Size", "value": 66.0}}]}},\n'
+                    ' {"resultKey": {"dataSetDate": 2, "tags": {"tag": "x"}}, "analyzerContext": {"metricMap": []}}]')
+    runs = H.read_nested_json(spark, str(path))
+    assert runs.count() == 2
+    assert [(r["dataset_date"], r["value"]) for r in H.points_from_nested(runs).collect()] == [(1, 66.0)]
