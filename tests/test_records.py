@@ -124,3 +124,19 @@ def test_landed_files_batch_read_and_generic_explode(spark, tmp_path):
     assert sorted(r["address"] for r in df.collect()) == ["a1", "b1", "b2"]
     mods = R.explode_records(df.select("source_file", "payload.*"), "basePremiumModifiers", keep=("source_file",))
     assert sorted(r["premiumModifierName"] for r in mods.collect()) == ["m1", "m2"]
+
+
+def test_landed_files_in_other_formats(spark, tmp_path):
+    from assay.sources.files import read_landed
+
+    rows = spark.createDataFrame([("a1", "t1"), ("a2", None)], "address string, telemetry string")
+    for fmt in ("parquet", "orc", "csv"):
+        folder = str(tmp_path / fmt)
+        writer = rows.coalesce(1).write.format(fmt)
+        if fmt == "csv":
+            writer = writer.option("header", "true")
+        writer.save(folder)
+        options = {"header": "true"} if fmt == "csv" else None
+        got = read_landed(spark, folder, fmt, "address string, telemetry string", options).collect()
+        assert sorted(r["address"] for r in got) == ["a1", "a2"], fmt
+        assert all(r["source_file"].startswith("part-") for r in got), fmt
