@@ -235,14 +235,38 @@ def parse_balances(df: DataFrame) -> DataFrame:
 JSON_WHITESPACE = r'("(?:[^"\\]++|\\.)*+")|\s+'
 
 
+# JSON string literals (each becomes one placeholder character) for the structural check.
+JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def _closes_once(brackets: Column) -> Column:
+    """True when a text of brackets returns to depth zero exactly once: one top-level value."""
+    chars = F.filter(F.split(brackets, ""), lambda ch: ch != "")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("closed"))
+
+    def step(acc: Column, ch: Column) -> Column:
+        opens = ch.isin("{", "[")
+        shuts = ch.isin("}", "]")
+        return F.struct((acc["depth"] + F.when(opens, 1).when(shuts, -1).otherwise(0)).alias("depth"),
+                        (acc["closed"] + F.when(shuts & (acc["depth"] == 1), 1).otherwise(0)).alias("closed"))
+
+    return F.aggregate(chars, start, step)["closed"] == 1
+
+
 def compact_json_object(c: Column) -> tuple[Column, Column]:
     """(valid, compact): whether the text is one complete JSON object, and its compact form.
 
+    The parser accepts a valid value followed by more text, so validity also
+    asks the text's skeleton (strings as one character, no whitespace) to
+    start with ``{``, end with ``}`` and close its outer brackets only once.
     Compacting removes whitespace outside strings only, so key order, string
     contents and number spellings stay as they landed.
     """
+    skeleton = F.regexp_replace(F.regexp_replace(c, JSON_STRING, "s"), r"\s+", "")
+    brackets = F.regexp_replace(skeleton, r"[^{}\[\]]", "")
     valid = F.when(c.isNotNull(),
-                   F.try_parse_json(c).isNotNull() & F.ltrim(c).startswith("{"))
+                   F.try_parse_json(c).isNotNull() & skeleton.startswith("{") & skeleton.endswith("}")
+                   & _closes_once(brackets))
     compact = F.when(valid, F.regexp_replace(c, JSON_WHITESPACE, "$1"))
     return valid, compact
 

@@ -140,3 +140,11 @@ def test_landed_files_in_other_formats(spark, tmp_path):
         got = read_landed(spark, folder, fmt, "address string, telemetry string", options).collect()
         assert sorted(r["address"] for r in got) == ["a1", "a2"], fmt
         assert all(r["source_file"].startswith("part-") for r in got), fmt
+
+
+def test_compact_telemetry_needs_exactly_one_object(spark):
+    # Invented header texts: trailing text, two objects and a quoted brace are made up for the test.
+    texts = ['{"a": 1} trailing', '{"a":1}{"b":2}', '{"a":1}"s"', '[1]', ' {"a": [1, {"b": "}"}]} ', '{}']
+    df = spark.createDataFrame([(str(i), t) for i, t in enumerate(texts)], "source_file string, telemetry string")
+    got = {r["source_file"]: r["valid"] for r in R.compact_telemetry(df).collect()}
+    assert [got[str(i)] for i in range(len(texts))] == [False, False, False, False, True, True]
