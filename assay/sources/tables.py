@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Most partitions a small input is spread over; more would only add scheduling overhead.
+SPREAD_LIMIT = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores across all of them.
+    """Spread an input that has fewer splits than the cluster has cores across more of them.
 
     Parquet cannot split inside a row group, so a small table in one row
     group is read by one task and all per-row work (regexes, JSON parsing)
-    would run on one core.  Each split holds at most
-    ``spark.sql.files.maxPartitionBytes``, so the redistributed input is
-    bounded by cores x split size; a large input with enough splits is
-    returned as is and never shuffled here.
+    would run on one core.  Only inputs with fewer than
+    ``min(cores, SPREAD_LIMIT)`` splits are redistributed; each split holds at
+    most ``spark.sql.files.maxPartitionBytes``, so what moves is bounded by
+    that many splits.  A large input is returned as is and never shuffled here.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_LIMIT)
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
     return df
 
 
