@@ -58,7 +58,8 @@ def landing_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 DUPLICATE_LANDINGS_SQL = (
     "SELECT transactionId, count(*) AS copies, count(DISTINCT payload) AS distinct_payloads, "
-    "min(ingested_at) AS first_ingested_at, max(ingested_at) AS last_ingested_at FROM envelopes "
+    "timezone('UTC', min(ingested_at)) AS first_ingested_at, timezone('UTC', max(ingested_at)) AS last_ingested_at "
+    "FROM envelopes "
     "WHERE transactionId IS NOT NULL GROUP BY transactionId HAVING count(*) > 1")
 
 _STAMP = "payload.sysAudit.sysTxDateStamp"
