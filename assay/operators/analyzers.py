@@ -45,8 +45,6 @@ SCAN_KINDS = frozenset({
     "Mean", "Sum", "StandardDeviation", "Correlation", "ApproxCountDistinct", "ApproxQuantile", "Share",
 })
 FREQUENCY_KINDS = frozenset({"CountDistinct", "Distinctness", "Uniqueness", "UniqueValueRatio", "Entropy"})
-NUMERIC_KINDS = frozenset({"Minimum", "Maximum", "Mean", "Sum", "StandardDeviation", "Correlation",
-                           "ApproxQuantile"})
 
 # Relative standard error target of the HyperLogLog sketches (2^14 registers, about 0.8%).
 HLL_LG_K = 14

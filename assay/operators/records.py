@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assay.functions.values import decimal_or_null, num, strict_timestamp
+from assay.operators.entities import FUND_ACCOUNT, HOLDING_ACCOUNT_CLASS, PAID_TO_DATE_ACCOUNT
 
 # Payload fields in the declared order of the ledger record schema.
 PAYLOAD_FIELDS = (
@@ -180,9 +181,6 @@ def explode_fund_allocations(df: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- balances
 
-HOLDING_ACCOUNT_CLASS = "ins.core.models.HoldingAccount"
-FUND_ACCOUNT = "PX_ACT_FUND"
-PAID_TO_DATE_ACCOUNT = "PX_ACT_PAIDTODATE"
 
 # An ISO-8601 instant: date, time, optional fraction and a Z or numeric offset.
 ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
