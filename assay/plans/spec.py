@@ -23,7 +23,9 @@ from assay.functions.values import DECIMAL_LITERAL
 from assay.operators import analyzers as A
 from assay.operators import checks as C
 from assay.operators import history as H
+from assay.operators.profile import profile
 from assay.operators.records import PAYLOAD_FIELDS
+from assay.sources.files import read_landed
 from assay.session import new_run_path
 from assay.sources.sinks import normalize_mode, write_table
 from assay.sources.tables import envelopes, job_specs
@@ -298,6 +300,45 @@ def _run_source(spark, source: DataFrame, rules, destination_root: str, history_
     return out
 
 
+# The declared schema of job-spec files: a JSON array of specs, each with rules, source and destination.
+SPEC_FILE_SCHEMA = ("spec_id bigint, spec_name string, "
+                    "Rules struct<Analysers:array<struct<function:string,columnName:string,condition:string>>,"
+                    "Checks:array<struct<checkName:string,function:string,columnName:string,params:string,"
+                    "multipleColumns:string>>>, Source struct<Path:string,Format:string>, "
+                    "Destination struct<Path:string,Format:string,Mode:string>")
+
+
+def read_spec_file(spark: SparkSession, path: str) -> DataFrame:
+    """Job specs from JSON files (an array of specs per file) with a declared schema.
+
+    Nested ``params`` objects and ``multipleColumns``/``columnName`` arrays
+    are kept as JSON text, as the rule binders expect.
+    """
+    return spark.read.schema(SPEC_FILE_SCHEMA).option("multiLine", "true").json(path)
+
+
+def run_spec_file(spark: SparkSession, spec_path: str, destination_root: str, history_path: str,
+                  source_options: dict | None = None) -> DataFrame:
+    """Run every spec of a spec file against the files its ``Source`` names, with a profile per source.
+
+    Sources are read with the declared landing schema; the profile of each
+    source is written under ``<destination_root>/profiles``.
+    """
+    loaded: dict = {}
+
+    def load(path: str, fmt: str) -> DataFrame:
+        key = (path, fmt)
+        if key not in loaded:
+            loaded[key] = read_landed(spark, path, (fmt or "json").strip().lower(), options=source_options)
+        return loaded[key]
+
+    results = run_specs(spark, read_spec_file(spark, spec_path), load, destination_root, history_path)
+    for i, ((path, fmt), source) in enumerate(loaded.items()):
+        write_table(profile(source).withColumn("source_path", F.lit(path)),
+                    f"{destination_root}/profiles/source={i}", "parquet", "overwrite")
+    return results
+
+
 # ------------------------------------------------------------ named jobs
 
 def explode_spec_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,28 @@ def test_rules_bind_to_metrics_and_checks():
     assert q.metric.quantile == 0.9
     a = S.analyzer_from_rule("MutualInformation", '["a", "b"]', None)
     assert a.columns == ("a", "b")
+
+
+def test_run_spec_file_end_to_end(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Two invented landed records, one without an address.
+    (landing / "r1.json").write_text('{"address": "a1", "transactionId": "t1", "telemetry": {"k": "v"}}')
+    (landing / "r2.json").write_text('{\n "transactionId": "t2"\n}')
+    spec_file = tmp_path / "spec.json"
+    spec_file.write_text(json.dumps([{
+        "spec_id": 7, "spec_name": "demo",
+        "Rules": {"Analysers": [{"function": "Size"}, {"function": "Completeness", "columnName": "address"}],
+                  "Checks": [{"checkName": "size", "function": "hasSize", "params": {"minValue": "1"}},
+                             {"checkName": "complete", "function": "isComplete", "columnName": "address"}]},
+        "Source": {"Path": str(landing), "Format": "json"},
+        "Destination": {"Path": "/out/demo", "Format": "parquet", "Mode": "Overwrite"}}]))
+    out = tmp_path / "out"
+    rows = {(r["kind"], r["name"]): (r["value"], r["status"]) for r in
+            S.run_spec_file(spark, str(spec_file), str(out), str(tmp_path / "history")).collect()}
+    assert rows[("metric", "Size")][0] == 2.0
+    assert rows[("metric", "Completeness")][0] == 0.5
+    assert rows[("check", "hasSize(1)")][1] == "Success"
+    assert rows[("check", "isComplete(address)")][1] == "Failure"
+    assert spark.read.parquet(str(out / "out/demo/checks")).count() == 2
+    assert spark.read.parquet(str(out / "profiles")).where("column = 'address'").first()["completeness"] == 0.5
