@@ -3,15 +3,16 @@
 An :class:`Analyzer` is a small immutable description of one metric.  The
 runner turns a list of them into as few Spark jobs as the metrics allow:
 
-* scan metrics (counts, shares, extremes, moments, sketches) become one wide
-  ``agg`` over the input, so they share a single scan;
+* scan metrics (counts, shares, extremes, moments, sketches) and data-type
+  counts become one wide aggregation, written as SQL text, so they share a
+  single scan;
 * frequency metrics (distinct counts, distinctness, uniqueness, entropy) of
   all column sets share one ``groupBy(set, key).count()`` over an exploded
   input: one scan and one shuffle with map-side partial aggregation, so a hot
   key is pre-aggregated before it crosses the network;
-* mutual information uses one ``cube`` of the two columns, which yields the
-  joint and both marginal frequencies in a single shuffle, with no join;
-* distributions (data types, histograms, KLL buckets) have their own shapes.
+* all mutual-information pairs share one grouping-sets aggregation, which
+  yields joint and marginal frequencies in a single shuffle, with no join;
+* histograms and KLL buckets have their own shapes.
 
 Every value is a double.  Shares divide with ``try_divide`` so that empty
 input gives null instead of an error under ANSI mode.  Text columns used by a
