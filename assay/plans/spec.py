@@ -94,7 +94,7 @@ def _is_number(c: Column) -> Column:
 
 
 def _bad_parameter() -> Column:
-    params = F.from_json(F.col("params"), "map<string,string>")
+    params = F.from_json(F.col("params"), "map<string,string>", {"allowSingleQuotes": "false"})
     unparsable = F.col("params").isNotNull() & params.isNull()
     bad_bound = F.lit(False)
     for k in BOUND_KEYS:
