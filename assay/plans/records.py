@@ -72,6 +72,16 @@ def quarantine_rows(spark: SparkSession, folder: str) -> DataFrame:
     return E.quarantine_table(_routed(spark, folder))
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records counted per issue and record class.
+
+    A daily glance at what the router rejects and why, without scanning the
+    quarantine table row by row.
+    """
+    rejected = E.quarantine_table(_routed(spark, folder))
+    return rejected.groupBy("issue", "object_class").agg(F.count(F.lit(1)).alias("records"))
+
+
 def entity_drop_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and account entity rows without their configured drop sets, from one scan.
 
@@ -231,3 +241,7 @@ PARSE_BALANCES_SQL = (
     "CASE WHEN payload.accountName = 'PX_ACT_FUND' THEN 'fund' WHEN payload.accountName = 'PX_ACT_PAIDTODATE' "
     "THEN 'paid_to_date' ELSE 'amount' END AS kind FROM envelopes "
     "WHERE payload.objectClass = 'ins.core.models.HoldingAccount' AND payload.balance IS NOT NULL))")
+
+QUARANTINE_SUMMARY_SQL = (
+    f"SELECT issue, object_class, count(*) AS records FROM (SELECT {_ISSUE} AS issue, "
+    "payload.objectClass AS object_class FROM envelopes) WHERE issue IS NOT NULL GROUP BY issue, object_class")

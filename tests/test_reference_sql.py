@@ -46,7 +46,7 @@ PAIRS = [
     (L.duplicate_landings, L.DUPLICATE_LANDINGS_SQL), (L.landing_delay, L.LANDING_DELAY_SQL),
     (R.explode_pending_transactions, R.EXPLODE_PENDING_TRANSACTIONS_SQL),
     (R.explode_contacts, R.EXPLODE_CONTACTS_SQL), (R.compact_telemetry, R.COMPACT_TELEMETRY_SQL),
-    (R.parse_balances, R.PARSE_BALANCES_SQL), (H.history_load_by_key, H.HISTORY_LOAD_BY_KEY_SQL),
+    (R.parse_balances, R.PARSE_BALANCES_SQL), (R.quarantine_summary, R.QUARANTINE_SUMMARY_SQL), (H.history_load_by_key, H.HISTORY_LOAD_BY_KEY_SQL),
     (S.explode_spec_rules, S.EXPLODE_SPEC_RULES_SQL), (S.spec_validation, S.SPEC_VALIDATION_SQL),
     (W.parse_raw_files, W.PARSE_RAW_FILES_SQL), (W.quarantine_raw_files, W.QUARANTINE_RAW_FILES_SQL),
     (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
