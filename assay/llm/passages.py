@@ -10,8 +10,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from assay.llm import windows
 from assay.llm.text import documents, pieces, split_words, word_codes
@@ -88,11 +89,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     return windows.repeated_spans(docs, _pack(window), _resolve(window))
 
 
-def without_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, kept, n_words, n_removed): the kept words of every text, joined by one space.
-
-    A row without doc_id is kept whole.  Rows that share a doc_id share their spans.
-    """
+def _cut(window: int, docs: DataFrame, row: Column) -> DataFrame:
+    """What is left of every text, beside the struct ``row`` of its document."""
 
     def run(batches):
         for piece in pieces(batches):
@@ -106,11 +104,34 @@ def without_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 kept.append(b" ".join([own[k] for k in np.flatnonzero(~mask).tolist()] if removed[i] else own))
                 start += n
             yield pa.RecordBatch.from_arrays(
-                [piece.column("doc_id"), pa.array(kept, pa.binary()), pa.array(counts), pa.array(removed)],
-                ["doc_id", "kept", "n_words", "n_removed"])
+                [piece.column("row"), pa.array(kept, pa.binary()), pa.array(counts), pa.array(removed)],
+                ["row", "kept", "n_words", "n_removed"])
+
+    joined = windows.with_spans(docs, repeated_passages(docs, window), row.alias("row"))
+    schema = T.StructType([joined.schema["row"], T.StructField("kept", T.BinaryType()), T.StructField("n_words", T.LongType()),
+                           T.StructField("n_removed", T.LongType())])
+    return joined.mapInArrow(run, schema)
+
+
+def without_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """(doc_id, kept, n_words, n_removed): the kept words of every text, joined by one space.
+
+    A row without doc_id is kept whole.  Rows that share a doc_id share their spans.
+    """
+    return _cut(window, docs, F.struct("doc_id")).select("row.doc_id", "kept", "n_words", "n_removed")
+
 
-    joined = windows.with_spans(docs, repeated_passages(docs, window))
-    return joined.mapInArrow(run, "doc_id long, kept binary, n_words long, n_removed long")
+def shortened_documents(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``docs`` with repeated passages cut out of their texts; a text that loses nothing stays as it is.
+
+    ``n_chars``, where there is one, is counted anew.
+    """
+    cut = _cut(window, docs, F.struct(*docs.columns))
+    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("row.text"))
+    out = cut.withColumn("left", text)
+    renewed = {"text": F.col("left"), "n_chars": F.when(F.col("n_removed") > 0, F.length("left")).otherwise(F.col("row.n_chars"))
+               if "n_chars" in docs.columns else None}
+    return out.select(*[renewed[c].alias(c) if c in renewed else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.session import new_run_path
@@ -31,7 +31,7 @@ def labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
 
 
-def texts(docs: DataFrame, *keep: str) -> DataFrame:
+def texts(docs: DataFrame, *keep: str | Column) -> DataFrame:
     """``doc_id`` and the whole text as UTF-8 bytes (null: empty), plus the named columns."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), *keep)

@@ -17,7 +17,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assay.llm.text import pieces, texts
@@ -189,7 +189,7 @@ def covered(counts: np.ndarray, which: np.ndarray, starts: np.ndarray, stops: np
     return np.cumsum(edges)[:-1] > 0
 
 
-def with_spans(docs: DataFrame, found: DataFrame, *keep: str) -> DataFrame:
+def with_spans(docs: DataFrame, found: DataFrame, *keep: str | Column) -> DataFrame:
     """Each document with the list of its spans, as ``spans`` (null: none)."""
     listed = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts(docs, *keep).join(listed, "doc_id", "left")
