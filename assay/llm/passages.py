@@ -21,18 +21,20 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 3
 
 
+def _grams(codes: np.ndarray, distinct: list[bytes], window: int) -> np.ndarray:
+    """Hashes of the grams from each word on."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
+    return windows.gram_hashes(hashes, GRAM_WORDS) if window >= GRAM_WORDS else windows.mix(hashes)
+
+
 def _pack(window: int):
-    gram = min(GRAM_WORDS, window)
+    width = window - GRAM_WORDS + 1 if window >= GRAM_WORDS else window
 
-    def run(ids: np.ndarray, values: list[bytes], buckets: int) -> pa.RecordBatch | None:
+    def run(ids: np.ndarray, values: list[bytes], buckets: int, order: windows.GramOrder) -> pa.RecordBatch | None:
         counts, words = split_words(values)
         if len(words) < window:
             return None
-        codes, distinct = word_codes(words)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[codes]
-        grams = windows.gram_hashes(hashes, gram) if gram == 3 else windows.mix(hashes)
-        width = window - gram + 1 if gram == 3 else window
-        which, first, last, lowest = windows.runs(grams, width, counts, window)
+        which, first, last, lowest = windows.runs(order(_grams(*word_codes(words), window)), width, counts, window)
         line = b" ".join(words)
         at = np.zeros(len(words) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1, out=at[1:])
@@ -58,23 +60,21 @@ def _resolve(window: int):
             again = np.flatnonzero(whole)
             sizes = np.fromiter((strings[i].count(b" ") + 1 for i in again.tolist()), np.int64, len(again))
             found.append((docs[again], starts[again], starts[again] + sizes))
-            # of the rest, only runs whose minimiser occurs in another document can share a window
             rest = np.flatnonzero(~whole)
-            _, kind, times = np.unique(minimisers[rest], return_inverse=True, return_counts=True)
-            rest = rest[times[kind] > 1]
-            counts, words = split_words([strings[i] for i in rest.tolist()])
-            if len(words):
+            lengths = np.fromiter((len(strings[i]) for i in rest.tolist()), np.int64, len(rest))
+            for group in windows.minimiser_groups(minimisers[rest], lengths, np.zeros(len(rest), bool)):
+                own = rest[group]
+                counts, words = split_words([strings[i] for i in own.tolist()])
                 ranks = windows.window_order(word_codes(words)[0], window)
                 room = counts - window + 1
-                which = np.repeat(np.arange(len(rest)), room)
+                which = np.repeat(np.arange(len(own)), room)
                 inside = np.arange(len(which)) - np.repeat(np.cumsum(room) - room, room)
                 ranks = ranks[inside + (np.cumsum(counts) - counts)[which]]
-                own = docs[rest][which]
+                doc = docs[own][which]
                 lowest = np.full(ranks.max() + 1, np.iinfo(np.int64).max)
-                np.minimum.at(lowest, ranks, own)
-                hit = np.flatnonzero(lowest[ranks] < own)
-                begin = starts[rest][which[hit]] + inside[hit]
-                found.append((own[hit], begin, begin + window))
+                np.minimum.at(lowest, ranks, doc)
+                hit = lowest[ranks] < doc
+                found.append(windows.joined_hits(doc, starts[own][which] + inside, which, hit, window))
         return windows.spans(*(np.concatenate(x) for x in zip(*found)))
 
     return run
@@ -86,7 +86,11 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     Windows are judged on the texts as given.  A text with fewer words than a
     window, null or empty, has none.  Repeats inside one document don't count.
     """
-    return windows.repeated_spans(docs, _pack(window), _resolve(window))
+
+    def grams_of(value: bytes) -> np.ndarray:
+        return _grams(*word_codes(value.split()), window)
+
+    return windows.repeated_spans(docs, grams_of, _pack(window), _resolve(window))
 
 
 def _cut(window: int, docs: DataFrame, row: Column) -> DataFrame:

@@ -81,16 +81,18 @@ def _periodic(run: bytes, length: int, gram: int) -> bool:
     return room > length - gram + 1 or run.find(run[room - 1:room - 1 + gram], room) >= 0
 
 
-def _pack(length: int):
-    gram = 1 << max(0, min(GRAM_BYTES, length).bit_length() - 1)
+def _grams(text: bytes, gram: int) -> np.ndarray:
+    """Hashes of the grams from each byte on."""
+    return windows.gram_hashes(np.frombuffer(text, np.uint8), gram) if len(text) >= gram else np.zeros(0, np.uint64)
+
 
-    def run(ids: np.ndarray, values: list[bytes], buckets: int) -> pa.RecordBatch | None:
+def _pack(length: int, gram: int):
+    def run(ids: np.ndarray, values: list[bytes], buckets: int, order: windows.GramOrder) -> pa.RecordBatch | None:
         counts = np.fromiter(map(len, values), np.int64, len(values))
         body = b"".join(values)
         if len(body) < length:
             return None
-        grams = windows.gram_hashes(np.frombuffer(body, np.uint8), gram)
-        which, first, last, lowest = windows.runs(grams, length - gram + 1, counts, length)
+        which, first, last, lowest = windows.runs(order(_grams(body, gram)), length - gram + 1, counts, length)
         strings = [body[a:b] for a, b in zip(first.tolist(), (last + length).tolist())]
         inside = first - (np.cumsum(counts) - counts)[which]
         return windows.pack_runs(ids[which], inside, last - first + length, lowest, strings, buckets,
@@ -99,9 +101,7 @@ def _pack(length: int):
     return run
 
 
-def _resolve(length: int):
-    gram = 1 << max(0, min(GRAM_BYTES, length).bit_length() - 1)
-
+def _resolve(length: int, gram: int):
     def run(table: pa.Table) -> pa.Table:
         (s_docs, s_starts, s_sizes), (docs, starts, minimisers, strings) = windows.unpack_runs(table)
         found = [(s_docs, s_starts, s_starts + s_sizes)]
@@ -114,25 +114,17 @@ def _resolve(length: int):
             first = np.fromiter(map(seen.setdefault, strings, range(len(strings))), np.int64, len(strings))
             again = (docs[first] != docs) | (starts[first] != starts)
             found.append((docs[again], starts[again], (starts + sizes)[again]))
-            # of the distinct runs, only those whose minimiser occurs in another, or periodic ones, can share a window
-            rest = np.flatnonzero(first == np.arange(len(first)))
-            _, kind, times = np.unique(minimisers[rest], return_inverse=True, return_counts=True)
+            rest = np.flatnonzero(~again & (first == np.arange(len(first))))
             periodic = np.fromiter((_periodic(strings[i], length, gram) for i in rest.tolist()), bool, len(rest))
-            rest = rest[(times[kind] > 1) | periodic]
-            if len(rest):
-                data = np.frombuffer(b"".join([strings[i] for i in rest.tolist()]), np.uint8)
-                room = sizes[rest] - length + 1
-                which = np.repeat(np.arange(len(rest)), room)
+            for group in windows.minimiser_groups(minimisers[rest], sizes[rest], periodic):
+                own = rest[group]
+                data = np.frombuffer(b"".join([strings[i] for i in own.tolist()]), np.uint8)
+                room = sizes[own] - length + 1
+                which = np.repeat(np.arange(len(own)), room)
                 inside = np.arange(len(which)) - np.repeat(np.cumsum(room) - room, room)
-                positions = inside + (np.cumsum(sizes[rest]) - sizes[rest])[which]
+                positions = inside + (np.cumsum(sizes[own]) - sizes[own])[which]
                 factors = previous_factors(suffix_ranks(data, length)[positions], positions, length)
-                hit = np.flatnonzero(factors >= length)
-                # neighbouring hits of one run form one span
-                new = np.flatnonzero(np.concatenate([[True], (np.diff(hit) != 1) | (np.diff(which[hit]) != 0)])[:len(hit)])
-                final = hit[np.append(new[1:], len(hit)) - 1] if len(hit) else hit
-                hit = hit[new]
-                base = starts[rest]
-                found.append((docs[rest][which[hit]], base[which[hit]] + inside[hit], base[which[final]] + inside[final] + length))
+                found.append(windows.joined_hits(docs[own][which], starts[own][which] + inside, which, factors >= length, length))
         return windows.spans(*(np.concatenate(x) for x in zip(*found)))
 
     return run
@@ -146,7 +138,8 @@ def repeated_bytes(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
     judged on the texts as given.  A text shorter than ``length``, null or
     empty, has none.
     """
-    return windows.repeated_spans(docs, _pack(length), _resolve(length))
+    gram = 1 << max(0, min(GRAM_BYTES, length).bit_length() - 1)
+    return windows.repeated_spans(docs, lambda text: _grams(text, gram), _pack(length, gram), _resolve(length, gram))
 
 
 def without_repeated_bytes(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:

@@ -12,7 +12,7 @@ documents share reaches its bucket once per piece and not once per document.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +25,15 @@ from assay.llm.text import pieces, texts
 RUNS = ("bucket long, settled boolean, docs binary, starts binary, sizes binary, minimisers binary, strings binary")
 SPANS = "doc_id long, start long, stop long"
 
-# Text bytes whose windows share a bucket, on average.
+# Text bytes whose windows share a bucket, on average, and values that are sorted at once inside one.
 BUCKET_BYTES = 12 << 20
+GROUP_VALUES = 2 << 20
+
+# Documents looked at for grams that many texts share, the share of them that makes a gram frequent, and the bits of a
+# gram's hash that tell grams apart for this.
+SAMPLE_DOCUMENTS = 2000
+FREQUENT_SHARE = 0.003
+SLOT_BITS = 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,10 +52,43 @@ def gram_hashes(values: np.ndarray, length: int) -> np.ndarray:
     span, factor = 1, np.uint64(0x100000001B3)
     while span < length:
         out = out[:-span] * factor + out[span:]
-        span, factor = 2 * span, factor * factor
+        span, factor = 2 * span, np.uint64(int(factor) ** 2 % (1 << 64))
     return mix(out)
 
 
+def _slots(grams: np.ndarray) -> np.ndarray:
+    return grams >> np.uint64(64 - SLOT_BITS)
+
+
+def frequent_slots(docs: DataFrame, grams_of: Callable[[bytes], np.ndarray], documents: int) -> list[int]:
+    """Slots of grams that many texts hold, from a sample that one task can hold.
+
+    The result only balances buckets: any list gives the same windows.
+    """
+
+    def run(batches):
+        seen, total = np.zeros(1 << SLOT_BITS, np.int32), 0
+        for piece in pieces(batches):
+            for value in piece.column("text").to_pylist():
+                seen[_slots(grams_of(value))] += 1  # once for each text
+                total += 1
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(seen >= max(4, FREQUENT_SHARE * total)))], ["slot"])
+
+    sample = docs if documents <= SAMPLE_DOCUMENTS else docs.sample(SAMPLE_DOCUMENTS / documents, seed=1)
+    return [r["slot"] for r in texts(sample).repartition(1).mapInArrow(run, "slot long").collect()]
+
+
+class GramOrder:
+    """Puts frequent grams last, so that a line which many texts share names the bucket of no mixed window."""
+
+    def __init__(self, slots: list[int]):
+        self.last = np.zeros(1 << SLOT_BITS, np.uint8)
+        self.last[slots] = 1
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        return (grams >> np.uint64(1)) | (self.last[_slots(grams)].astype(np.uint64) << np.uint64(63))
+
+
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of the ``width`` values from each position on."""
     span = 1
@@ -97,21 +137,20 @@ def pack_runs(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, minimiser
     settled = docs[first] < docs
     if same_text_counts:
         settled |= (docs[first] == docs) & (starts[first] < starts)
-    rows = []
+    rows, compress = [], zstandard.ZstdCompressor(level=3).compress
     if settled.any():
-        rows.append((int(docs[settled][0] % buckets), True, docs[settled].tobytes(), starts[settled].tobytes(),
-                     sizes[settled].astype(np.int32).tobytes(), b"", b""))
+        rows.append((int(docs[settled][0] % buckets), True, compress(docs[settled].tobytes()),
+                     compress(starts[settled].tobytes()), sizes[settled].astype(np.int32).tobytes(), b"", b""))
     left = np.flatnonzero(~settled)
     bucket = (minimisers[left] % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     left, bucket = left[order], bucket[order]
     cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(left) else []
-    compress = zstandard.ZstdCompressor(level=1).compress
     for a, b in zip(cuts, np.append(cuts[1:], len(left))):
         own = left[a:b]
         body = [strings[i] for i in own.tolist()]
         lengths = np.fromiter(map(len, body), np.int32, len(body))
-        rows.append((int(bucket[a]), False, docs[own].tobytes(), starts[own].tobytes(), lengths.tobytes(),
+        rows.append((int(bucket[a]), False, compress(docs[own].tobytes()), compress(starts[own].tobytes()), lengths.tobytes(),
                      (minimisers[own] >> np.uint64(32)).astype(np.uint32).tobytes(), compress(b"".join(body))))
     return _packed(rows) if rows else None
 
@@ -121,7 +160,8 @@ def unpack_runs(table: pa.Table) -> tuple[tuple, tuple]:
     settled, docs, starts, sizes, minimisers, strings = [[], [], []], [], [], [], [], []
     expand = zstandard.ZstdDecompressor().decompress
     for row in zip(*(table.column(c).to_pylist() for c in ("settled", "docs", "starts", "sizes", "minimisers", "strings"))):
-        d, s, n = np.frombuffer(row[1], np.int64), np.frombuffer(row[2], np.int64), np.frombuffer(row[3], np.int32)
+        d, s = np.frombuffer(expand(row[1]), np.int64), np.frombuffer(expand(row[2]), np.int64)
+        n = np.frombuffer(row[3], np.int32)
         if row[0]:
             for kept, x in zip(settled, (d, s, n)):
                 kept.append(x)
@@ -152,27 +192,60 @@ def window_order(values: np.ndarray, length: int) -> np.ndarray:
     return ranks
 
 
+def minimiser_groups(minimisers: np.ndarray, sizes: np.ndarray, alone: np.ndarray) -> Iterator[np.ndarray]:
+    """Runs that may share windows, in groups of limited size that share none with each other.
+
+    Runs of one minimiser stay together and in order; a minimiser with one run
+    only matters if that run may repeat itself (``alone``).
+    """
+    _, kind, times = np.unique(minimisers, return_inverse=True, return_counts=True)
+    left = np.flatnonzero((times[kind] > 1) | alone)
+    left = left[np.argsort(kind[left], kind="stable")]
+    group, total = [], 0
+    new = np.flatnonzero(np.diff(kind[left], prepend=-1))
+    for own in np.split(left, new[1:]) if len(left) else []:
+        size = int(sizes[own].sum())
+        if group and total + size > GROUP_VALUES:
+            yield np.concatenate(group)
+            group, total = [], 0
+        group.append(own)
+        total += size
+    if group:
+        yield np.concatenate(group)
+
+
 def spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "start": pa.array(starts, pa.int64()),
                      "stop": pa.array(stops, pa.int64())})
 
 
-def repeated_spans(docs: DataFrame, pack: Callable, resolve: Callable, window_bytes: int = BUCKET_BYTES) -> DataFrame:
+def joined_hits(docs: np.ndarray, starts: np.ndarray, which: np.ndarray, hit: np.ndarray, window: int) -> tuple:
+    """Document, start and stop of the spans that the windows marked in ``hit`` cover; neighbours of a run form one."""
+    at = np.flatnonzero(hit)
+    new = np.flatnonzero((np.diff(at, prepend=-2) != 1) | (np.diff(which[at], prepend=-1) != 0))
+    final = at[np.append(new[1:], len(at)) - 1] if len(at) else at
+    return docs[at[new]], starts[at[new]], starts[final] + window
+
+
+def repeated_spans(docs: DataFrame, grams_of: Callable, pack: Callable, resolve: Callable) -> DataFrame:
     """Spans (doc_id, start, stop) of each document that repeat something earlier.
 
-    ``pack(doc_ids, texts, buckets)`` turns one piece of the input into a batch
-    of packed runs, ``resolve(table)`` turns one bucket into spans.  The
-    number of buckets follows the size of the input.
+    ``grams_of(text)`` gives the hashes of a text's grams, ``pack(doc_ids,
+    texts, buckets, order)`` turns one piece of the input into a batch of packed
+    runs, ``resolve(table)`` turns one bucket into spans.  The number of
+    buckets follows the size of the input.
     """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-total // window_bytes))
+    total, documents = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    buckets = max(1, -(-total // BUCKET_BYTES))
+    frequent = frequent_slots(docs, grams_of, documents)
 
     def run(batches):
-        for piece in pieces(batches):
+        order_of = GramOrder(frequent)
+        for piece in pieces(batches, 4 << 20):
             ids = piece.column("doc_id").to_numpy(zero_copy_only=False)
             order = np.argsort(ids, kind="stable")
             values = piece.column("text").to_pylist()
-            found = pack(ids[order], [values[i] for i in order.tolist()], buckets)
+            found = pack(ids[order], [values[i] for i in order.tolist()], buckets, order_of)
             if found is not None:
                 yield found
 
