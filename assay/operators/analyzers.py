@@ -243,7 +243,7 @@ def scan_state_sql(df: DataFrame, a: Analyzer, p: str) -> tuple[list[str], str]:
         return ([f"regr_sxy({y}, {x}) AS {p}_0", f"regr_sxx({y}, {x}) AS {p}_1", f"regr_syy({y}, {x}) AS {p}_2"],
                 f"try_divide({p}_0, sqrt({p}_1 * {p}_2))")
     if k == "ApproxCountDistinct":
-        return [f"hll_sketch_agg({_text(df, c0)}, {HLL_LG_K}) AS {p}_0"], f"CAST(hll_sketch_estimate({p}_0) AS DOUBLE)"
+        return [f"hll_sketch_agg(concat('=', {_text(df, c0)}), {HLL_LG_K}) AS {p}_0"], f"CAST(hll_sketch_estimate({p}_0) AS DOUBLE)"
     if k == "ApproxQuantile":
         return ([f"percentile_approx({number_sql(df, c0)}, {float(a.quantile)!r}, {QUANTILE_ACCURACY}) AS {p}_0"],
                 f"{p}_0")

@@ -15,7 +15,7 @@ from assay.functions.values import num, utc_date
 from assay.operators import anomaly as N
 from assay.operators import history as H
 from assay.plans.envelope_metrics import _num
-from assay.session import new_run_path
+from assay.session import new_run_path, work_path
 from assay.sources.tables import envelopes, metric_history
 
 # Tags of the daily series saved to history.
@@ -34,7 +34,7 @@ def _points(spark: SparkSession, folder: str) -> DataFrame:
 def history_ingest(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Save the nested history as long metric points (repeated saves collapsed) and read them back."""
     path = H.save_points(_points(spark, folder), destination or new_run_path(spark, "history"))
-    return H.load_points(spark, path)
+    return H.load_points(spark, path).select(*H.POINT_COLUMNS)
 
 
 def history_filter_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,14 +72,17 @@ def anomaly_relative_rate(spark: SparkSession, folder: str) -> DataFrame:
     return judged.drop("limit")
 
 
-def anomaly_suite(spark: SparkSession, folder: str) -> DataFrame:
-    """The watched series judged against their fixed limits."""
-    return N.judge_points(_points(spark, folder))
+def anomaly_suite(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """The watched series judged against their fixed limits.
 
-
-def anomaly_suite_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Warning when any watched point is anomalous, else Success."""
-    return N.status(anomaly_suite(spark, folder))
+    The judged points are written under ``destination``, and beside them the
+    overall status: Warning when any point is anomalous, else Success.
+    """
+    base = destination or new_run_path(spark, "anomaly_suite")
+    N.judge_points(_points(spark, folder)).write.mode("overwrite").parquet(f"{base}/points")
+    judged = spark.read.parquet(f"{base}/points")
+    N.status(judged).write.mode("overwrite").parquet(f"{base}/status")
+    return judged
 
 
 # ------------------------------------------------------------ daily series
@@ -121,13 +124,15 @@ def daily_metric_series(spark: SparkSession, folder: str, destination: str | Non
     """Measure the watched metrics per landing day and append them to the history.
 
     The day table is written once (it has one row per day), appended to the
-    history with each day as its run date, and read back.
+    history with each day as its run date, and read back.  Without a
+    ``destination`` every run appends to one history in the work folder.
     """
     base = destination or new_run_path(spark, "daily_series")
+    history = f"{destination}/history" if destination else work_path(spark, "daily_series_history")
     series_path = f"{base}/series"
     daily_series(envelopes(spark, folder)).write.mode("overwrite").parquet(series_path)
     series = spark.read.parquet(series_path)
-    H.save_points(daily_points(series), f"{base}/history")
+    H.save_points(daily_points(series), history)
     return series
 
 

@@ -15,6 +15,7 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,7 +34,7 @@ from assay.sources.tables import envelopes, job_specs
 RULE_COLUMNS = ["spec_id", "kind", "position", "function", "column_name", "condition", "check_name", "params",
                 "multiple_columns", "source_path", "source_format", "destination_path", "destination_format",
                 "destination_mode"]
-BOUND_KEYS = ("minValue", "maxValue", "lowerBound", "upperBound")
+BOUND_KEYS = ("doubleValue", "minValue", "maxValue", "lowerBound", "upperBound")
 RESULT_SCHEMA = "spec_id bigint, kind string, name string, instance string, value double, status string"
 WRITE_THREADS = 8
 
@@ -253,21 +254,28 @@ def _rules_by_source(rules: DataFrame) -> dict:
 
 def _run_source(spark, source: DataFrame, rules, destination_root: str, history_path: str) -> list:
     per_spec: dict = {}
+    out: list = []
     for r in rules:
         entry = per_spec.setdefault(r["spec_id"], {"rule": r, "analyzers": [], "checks": []})
-        if r["kind"] == "analyser":
-            entry["analyzers"].append(analyzer_from_rule(r["function"], r["column_name"], r["condition"]))
-        else:
-            entry["checks"].append(constraint_from_rule(r["function"], r["column_name"], r["params"],
-                                                        r["multiple_columns"]))
+        try:
+            if r["kind"] == "analyser":
+                if r["function"] == "Compliance":
+                    source.where(r["condition"])  # analysed here, so that a bad predicate stops only its own rule
+                entry["analyzers"].append(analyzer_from_rule(r["function"], r["column_name"], r["condition"]))
+            else:
+                entry["checks"].append(constraint_from_rule(r["function"], r["column_name"], r["params"],
+                                                            r["multiple_columns"]))
+        except (AnalysisException, ParseException, ValueError, KeyError, IndexError, TypeError) as error:
+            reason = str(error).splitlines()[0] if str(error) else type(error).__name__
+            out.append((r["spec_id"], r["kind"], r["function"], r["column_name"], None, f"Rejected: {reason}"))
     every = [a for e in per_spec.values() for a in e["analyzers"]] + \
             [c.metric for e in per_spec.values() for c in e["checks"]]
     if not every:
-        return []
+        return out
     metrics: dict = {}
     for r in A.run_analysis(source, every).collect():
         metrics.setdefault(r["metric_key"], []).append(r)
-    out, points, writes = [], [], []
+    points, writes = [], []
     stamp = int(time.time() * 1000)
     for spec_id, e in per_spec.items():
         rule = e["rule"]
@@ -286,7 +294,10 @@ def _run_source(spark, source: DataFrame, rules, destination_root: str, history_
             writes.append((spec_id, "check", f"{base}/checks", fmt, mode))
         if rows:
             writes.append((spec_id, "metric", f"{base}/metrics", fmt, mode))
-        points += [(stamp, {"spec_id": str(spec_id), "kind": "batch"}, "Column", r[3], r[2], r[4]) for r in rows]
+        tags = {"spec_id": str(spec_id), "kind": "batch"}
+        used = dict.fromkeys([a.key for a in e["analyzers"]] + [c.metric.key for c in e["checks"]])
+        points += [(stamp, tags, m["entity"], m["instance"], m["name"], m["value"], key)
+                   for key in used for m in metrics.get(key, []) if m["value"] is not None]
     results = spark.createDataFrame(out, RESULT_SCHEMA)
     # The per-spec outputs are small and independent: submit their writes concurrently.
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
@@ -296,7 +307,8 @@ def _run_source(spark, source: DataFrame, rules, destination_root: str, history_
             f.result()
     if points:
         H.save_points(spark.createDataFrame(points, "dataset_date bigint, tags map<string,string>, entity string, "
-                                                    "instance string, name string, value double"), history_path)
+                                                    "instance string, name string, value double, metric_key string"),
+                      history_path)
     return out
 
 
@@ -314,7 +326,9 @@ def read_spec_file(spark: SparkSession, path: str) -> DataFrame:
     Nested ``params`` objects and ``multipleColumns``/``columnName`` arrays
     are kept as JSON text, as the rule binders expect.
     """
-    return spark.read.schema(SPEC_FILE_SCHEMA).option("multiLine", "true").json(path)
+    specs = spark.read.schema(SPEC_FILE_SCHEMA).option("multiLine", "true").json(path)
+    # a spec without an id gets one from its content, so that specs keep separate outputs
+    return specs.withColumn("spec_id", F.coalesce("spec_id", F.xxhash64(F.to_json(F.struct(*specs.columns)))))
 
 
 def run_spec_file(spark: SparkSession, spec_path: str, destination_root: str, history_path: str,
@@ -354,10 +368,12 @@ def spec_validation(spark: SparkSession, folder: str) -> DataFrame:
 def spec_quality_run(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
     """Run every job spec end to end over the landed records, writing reports and history.
 
-    Every spec's source is bound to the folder's landed records.
+    Every spec's source is bound to the folder's landed records, whose profile
+    is written beside the reports.
     """
     root = destination or new_run_path(spark, "spec_quality_run")
     table = envelopes(spark, folder)
+    write_table(profile(table), f"{root}/out/profile", "parquet", "overwrite")
     return run_specs(spark, job_specs(spark, folder), lambda path, fmt: table, f"{root}/out", f"{root}/history")
 
 

@@ -5,29 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Most partitions a small input is spread over; more would only add scheduling overhead.
-SPREAD_LIMIT = 64
+# Session setting: how many partitions every table read is dealt into.  Unset, a table keeps the splits of its files.
+READ_PARTITIONS = "spark.assay.read.partitions"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores across more of them.
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan.
 
-    Parquet cannot split inside a row group, so a small table in one row
-    group is read by one task and all per-row work (regexes, JSON parsing)
-    would run on one core.  Only inputs with fewer than
-    ``min(cores, SPREAD_LIMIT)`` splits are redistributed; each split holds at
-    most ``spark.sql.files.maxPartitionBytes``, so what moves is bounded by
-    that many splits.  A large input is returned as is and never shuffled here.
+    Parquet is not split inside a row group, so where tables come in few
+    large row groups and per-row work is heavy, set ``READ_PARTITIONS``.
     """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, SPREAD_LIMIT)
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``<folder>/<name>.parquet``; Catalyst prunes columns and pushes filters into the scan."""
-    return spread(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    table = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    partitions = spark.conf.get(READ_PARTITIONS, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def envelopes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from assay.operators import analyzers as A
 from assay.operators.profile import profile
 from assay.plans import envelope_checks, envelope_metrics, records
 
@@ -72,3 +73,9 @@ def test_approx_band_checks_agree_with_exact_bounds(spark, data_root):
     distinct = got["hasApproxCountDistinct(transactionId,1000,1000000000)"]
     assert abs(distinct["value"] - exact) <= 0.05 * exact
     assert distinct["status"] == ("Success" if 1000 < distinct["value"] < 1e9 else "Failure")
+
+
+def test_empty_text_is_a_distinct_value(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "x string")
+    assert profile(df).first()["approx_distinct"] == 3
+    assert A.run_analysis(df, [A.Analyzer("ApproxCountDistinct", ("x",))]).first()["value"] == 3

@@ -113,3 +113,10 @@ def test_nested_json_array_file(spark, tmp_path):
     runs = H.read_nested_json(spark, str(path))
     assert runs.count() == 2
     assert [(r["dataset_date"], r["value"]) for r in H.points_from_nested(runs).collect()] == [(1, 66.0)]
+
+
+def test_metrics_that_differ_in_a_parameter_are_all_kept(spark, tmp_path):
+    metrics = spark.createDataFrame([("Column", "x", "ApproxQuantile", float(q), f"ApproxQuantile(x,{q})") for q in (1, 9)],
+                                    "entity string, instance string, name string, value double, metric_key string")
+    path = H.save_points(H.metrics_to_points(metrics, 0, {"tag": "t"}), str(tmp_path / "history"))
+    assert sorted(r["value"] for r in H.load_points(spark, path).collect()) == [1.0, 9.0]
