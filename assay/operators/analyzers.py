@@ -295,6 +295,20 @@ def scan_metrics(df: DataFrame, analyzers, data_types=()) -> DataFrame:
 
 # ------------------------------------------------------------ frequency metrics
 
+# Texts of more characters than this are grouped by their digest.
+DIGEST_OVER = 64
+
+
+def group_text(df: DataFrame, column: str) -> Column:
+    """The value as text to group by.
+
+    A long text becomes its SHA-256 digest after a mark, which is one
+    character longer than any text kept whole, so the two never meet.
+    """
+    text = value_of(df, column).cast("string")
+    return F.when(F.length(text) > DIGEST_OVER, F.concat(F.lit("#"), F.sha2(text, 256))).otherwise(text)
+
+
 def frequencies(df: DataFrame, column_sets) -> DataFrame:
     """``(set, key, count)`` for every column set, from one exploded ``groupBy``.
 
@@ -302,7 +316,7 @@ def frequencies(df: DataFrame, column_sets) -> DataFrame:
     equals null inside a tuple.  Values are compared as text.
     """
     entries = [F.struct(F.lit(i).alias("set"),
-                        F.array(*[value_of(df, c).cast("string") for c in cols]).alias("key"))
+                        F.array(*[group_text(df, c) for c in cols]).alias("key"))
                for i, cols in enumerate(column_sets)]
     exploded = df.select(F.inline(F.array(*entries)))
     present = exploded.where(F.exists("key", lambda x: x.isNotNull()))
@@ -404,8 +418,7 @@ def mutual_information_from_counts(pairs: DataFrame, weight: str | None = None)
 
 def mutual_information_pairs(df: DataFrame, pairs) -> DataFrame:
     """``(pair, a, b)`` rows for every column pair, keeping rows where one side is present."""
-    entries = [F.struct(F.lit(i).alias("pair"), value_of(df, a).cast("string").alias("a"),
-                        value_of(df, b).cast("string").alias("b")) for i, (a, b) in enumerate(pairs)]
+    entries = [F.struct(F.lit(i).alias("pair"), group_text(df, a).alias("a"), group_text(df, b).alias("b")) for i, (a, b) in enumerate(pairs)]
     exploded = df.select(F.inline(F.array(*entries)))
     return exploded.where(F.col("a").isNotNull() | F.col("b").isNotNull())
 

@@ -7,8 +7,13 @@ Every landed file appears exactly once: either as its records in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assay.operators.checks import evaluate
+from assay.plans.envelope_checks import SHIPPED_CHECKS
 from assay.sources import raw_json
+from assay.sources.files import read_landed, start_table
+from assay.sources.sinks import write_table
 from assay.sources.tables import raw_files
 
 
@@ -22,6 +27,18 @@ def quarantine_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw_json.quarantined(raw_json.parse_bodies(raw_files(spark, folder)))
 
 
+def batch_landing_checks(spark: SparkSession, landing: str, results: str) -> DataFrame:
+    """The shipped checks over all files of a landing folder, read as one batch.
+
+    ``results`` is the path of a new result table, which is started empty and
+    then gets the outcome as batch 0.
+    """
+    outcome = evaluate(read_landed(spark, landing), SHIPPED_CHECKS)
+    start_table(outcome, results)
+    write_table(outcome.withColumn("batchID", F.lit(0).cast("long")), results)
+    return spark.read.parquet(results)
+
+
 # Reference SQL: which files give no record, by the same three document forms.
 _BODY = "regexp_replace(body, '^\\x{FEFF}', '')"
 _LINES = f"list_filter(string_split({_BODY}, chr(10)), lambda l: trim(l, ' ' || chr(9) || chr(13)) <> '')"

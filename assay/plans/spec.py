@@ -27,7 +27,7 @@ from assay.operators import history as H
 from assay.operators.profile import profile
 from assay.operators.records import PAYLOAD_FIELDS
 from assay.sources.files import read_landed
-from assay.session import new_run_path
+from assay.session import lenient_session, new_run_path
 from assay.sources.sinks import normalize_mode, write_table
 from assay.sources.tables import envelopes, job_specs
 
@@ -217,6 +217,10 @@ def run_specs(spark: SparkSession, specs: DataFrame, load_source: Callable[[str,
     in its own format and save mode, and saves its metrics to the history
     under one run key tagged with the spec.  Returns one row per spec
     metric and check: ``(spec_id, kind, name, instance, value, status)``.
+
+    Spec predicates are user SQL.  ``load_source`` should read in a
+    :func:`~assay.session.lenient_session`, so that one malformed value makes
+    its row non-compliant instead of failing the job.
     """
     rules = explode_rules(specs)
     # Bind every source once; sources that resolve to the same table share one analysis.
@@ -233,15 +237,8 @@ def run_specs(spark: SparkSession, specs: DataFrame, load_source: Callable[[str,
         accepted_rows.append((source, [r for r in group if (r["spec_id"], r["kind"], r["position"]) in ok]))
 
     results = []
-    ansi = spark.conf.get("spark.sql.ansi.enabled", "true")
-    # Spec predicates are user SQL: evaluate them with lenient casts so that one
-    # malformed value makes its row non-compliant instead of failing the job.
-    spark.conf.set("spark.sql.ansi.enabled", "false")
-    try:
-        for source, group in accepted_rows:
-            results.extend(_run_source(spark, source, group, destination_root, history_path))
-    finally:
-        spark.conf.set("spark.sql.ansi.enabled", ansi)
+    for source, group in accepted_rows:
+        results.extend(_run_source(spark, source, group, destination_root, history_path))
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
@@ -339,11 +336,12 @@ def run_spec_file(spark: SparkSession, spec_path: str, destination_root: str, hi
     source is written under ``<destination_root>/profiles``.
     """
     loaded: dict = {}
+    session = lenient_session(spark)
 
     def load(path: str, fmt: str) -> DataFrame:
         key = (path, fmt)
         if key not in loaded:
-            loaded[key] = read_landed(spark, path, (fmt or "json").strip().lower(), options=source_options)
+            loaded[key] = read_landed(session, path, (fmt or "json").strip().lower(), options=source_options)
         return loaded[key]
 
     results = run_specs(spark, read_spec_file(spark, spec_path), load, destination_root, history_path)
@@ -372,7 +370,7 @@ def spec_quality_run(spark: SparkSession, folder: str, destination: str | None =
     is written beside the reports.
     """
     root = destination or new_run_path(spark, "spec_quality_run")
-    table = envelopes(spark, folder)
+    table = envelopes(lenient_session(spark), folder)
     write_table(profile(table), f"{root}/out/profile", "parquet", "overwrite")
     return run_specs(spark, job_specs(spark, folder), lambda path, fmt: table, f"{root}/out", f"{root}/history")
 

@@ -24,11 +24,12 @@ def read_landed(spark: SparkSession, path: str, fmt: str = "json", schema: str =
     return reader.load(path).withColumn("source_file", F.col("_metadata.file_name"))
 
 
-def reset_table(like: DataFrame, path: str, fmt: str = "parquet") -> str:
-    """Replace the table at ``path`` by an empty one with ``like``'s columns plus ``batchID``.
+def start_table(like: DataFrame, path: str, fmt: str = "parquet") -> str:
+    """Start a result table at a new ``path``: empty, with the columns of ``like`` plus ``batchID``.
 
-    Destructive by design: call it only to start a result table afresh.
+    Readers find the table before the first batch is in.  An existing table
+    is never emptied: the write fails, and a fresh run takes a fresh path.
     """
     (like.limit(0).withColumn("batchID", F.lit(None).cast("long"))
-     .write.format(fmt).mode("overwrite").save(path))
+     .write.format(fmt).mode("errorifexists").save(path))
     return path

@@ -133,3 +133,11 @@ def test_merged_state_equals_one_shot_for_any_split(spark, seed):
               plan.merge(plan.scan_states(df, part), plan.freq_states(df, part), plan.pair_states(df, part)).collect()}
     for key, value in one_shot.items():
         assert merged[key] == pytest.approx(value, rel=1e-9, abs=1e-12), key
+
+
+def test_long_texts_are_grouped_by_digest(spark):
+    long = ["x" * 65 + end for end in ("a", "b", "b")]
+    df = spark.createDataFrame([(v,) for v in [*long, "x" * 64, "", None]], "v string")
+    counts = {r["key"][0]: r["count"] for r in A.frequencies(df, [("v",)]).collect()}
+    assert sorted(counts.values()) == [1, 1, 1, 2]
+    assert max(map(len, counts)) == 65 and "x" * 64 in counts and "" in counts

@@ -120,3 +120,12 @@ def test_metrics_that_differ_in_a_parameter_are_all_kept(spark, tmp_path):
                                     "entity string, instance string, name string, value double, metric_key string")
     path = H.save_points(H.metrics_to_points(metrics, 0, {"tag": "t"}), str(tmp_path / "history"))
     assert sorted(r["value"] for r in H.load_points(spark, path).collect()) == [1.0, 9.0]
+
+
+def test_tag_filters_run_before_the_shuffle(spark, tmp_path):
+    path = H.save_points(_points(spark, [(0, {"tag": "a"}, "Dataset", "*", "Size", 1.0),
+                                         (0, {"tag": "b"}, "Dataset", "*", "Size", 2.0)]), str(tmp_path / "history"))
+    kept = H.filter_tags(H.load_points(spark, path), {"tag": "a"})
+    assert [(r["tags"], r["value"]) for r in kept.collect()] == [({"tag": "a"}, 1.0)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("try_element_at" if "try_element_at" in plan else "Filter")
