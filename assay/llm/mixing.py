@@ -7,7 +7,7 @@ is shared among the others by weight until none is above its cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from assay.llm.text import WORD_PATTERN, documents, written
@@ -57,11 +57,17 @@ def mix(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_EPOCHS, w
     whole source.  What is left goes to documents in a seeded order, one more
     repetition each, and the last of them gives only the words still due, so
     a source's words add up to its rounded target.  The order depends on
-    doc_id and seed alone, so reruns agree.  A null or empty text has size
-    zero; a null source is a source of its own.
+    doc_id and seed, and on the text where rows share a doc_id, so reruns
+    agree.  A null or empty text has size zero; a null source is a source of
+    its own.  Rows without doc_id and repeated rows count like any other.
     """
-    sizes = written(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
-                                .cast("long").alias("size")), "mixing")
+    return _mix(docs, share, max_epochs, weights, seed)
+
+
+def _mix(docs: DataFrame, share: float, max_epochs: float, weights: tuple[int, ...], seed: int, *keep: Column) -> DataFrame:
+    """The mix with the columns of ``keep`` beside it."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
+    sizes = written(docs.select("doc_id", "source", size.alias("size"), F.xxhash64("text").alias("mark"), *keep), "mixing")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = water_fill(repeating_weights(sources, weights), share, max_epochs)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -73,30 +79,34 @@ def mix(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_EPOCHS, w
     slices = dealt.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("ahead", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)))
-    slices = slices.join(sources, slices["source"].eqNullSafe(sources["source"])).select(
-        slices["source"].alias("of"), F.col("slice").alias("part"), "ahead", "source_size", "target", "whole", "due")
-    within = (Window.partitionBy("source", "slice").orderBy("chance", "doc_id", "size")
+    slices = written(slices.join(sources, slices["source"].eqNullSafe(sources["source"])).select(
+        slices["source"].alias("of"), F.col("slice").alias("part"), "ahead", "source_size", "target", "whole", "due"), "mixing")
+    within = (Window.partitionBy("source", "slice").orderBy("chance", "doc_id", "size", "mark")
               .rowsBetween(Window.unboundedPreceding, -1))
     dealt = dealt.withColumn("before", F.coalesce(F.sum("size").over(within), F.lit(0)))
     extra = F.greatest(F.lit(0), F.least("size", F.col("due") - F.col("ahead") - F.col("before")))
     joined = dealt.join(slices, dealt["source"].eqNullSafe(slices["of"]) & (dealt["slice"] == slices["part"]))
     return joined.select("doc_id", "source", "size", "source_size", "target",
-                         (F.col("whole") * F.col("size") + extra).alias("taken"))
+                         (F.col("whole") * F.col("size") + extra).alias("taken"), *sizes.columns[4:])
 
 
 def mixed_documents(docs: DataFrame, share: float = SHARE, max_epochs: float = MAX_EPOCHS,
                     weights: tuple[int, ...] = WEIGHTS, seed: int = SEED) -> DataFrame:
     """``docs`` with each document as many times as the mix takes it, and none that it leaves out.
 
-    A last, partial repetition holds the words due from the start of the text.
+    A last, partial repetition holds the words due from the start of the text,
+    and its ``n_chars``, where there is one, is counted anew.
     """
-    taken = mix(docs, share, max_epochs, weights, seed).where("taken > 0").select("doc_id", "size", "taken")
-    copies = docs.join(taken.withColumnsRenamed({"size": "mix_size", "taken": "mix_taken"}), "doc_id").withColumn(
-        "mix_left", F.explode(F.sequence(F.col("mix_taken"), F.lit(1), -F.col("mix_size"))))
-    parts = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word and the space before it
-    text = F.when(F.col("mix_left") < F.col("mix_size"),
-                  F.array_join(F.slice(parts, F.lit(1), F.col("mix_left").cast("int")), "")).otherwise(F.col("text"))
-    return copies.withColumn("text", text).select(*docs.columns)
+    taken = _mix(docs, share, max_epochs, weights, seed, F.struct(*docs.columns).alias("row")).where("taken > 0")
+    copies = taken.withColumn("left", F.explode(F.sequence(F.col("taken"), F.lit(1), -F.col("size"))))
+    parts = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word and the space before it
+    partial = F.col("left") < F.col("size")
+    start = F.array_join(F.slice(parts, F.lit(1), F.col("left").cast("int")), "")
+    copies = copies.withColumn("mixed", F.when(partial, start).otherwise(F.col("row.text")))
+    renewed = {"text": F.col("mixed")}
+    if "n_chars" in docs.columns:
+        renewed["n_chars"] = F.when(partial, F.length("mixed")).otherwise(F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return copies.select(*[renewed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,9 @@ INNER_PARTS = 16
 # Distinct words whose ids a Python worker remembers.
 REMEMBERED = 1 << 19
 
+# Stands for a missing doc_id inside a task.
+NO_ID = np.iinfo(np.int64).min
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
@@ -143,7 +147,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int
     only its last sequence can be short.  Every document ends with ``end_id``,
     so a null or empty text is one token.  ``ids_crc32`` is the checksum of the
     piece's ids as little-endian unsigned 32-bit numbers.  Repeated rows are
-    packed as often as they occur.  The tokenizer is read where this is called
+    packed as often as they occur, rows without doc_id like any other.  The tokenizer is read where this is called
     and sent to the tasks.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -161,7 +165,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int
                 held = len(stream)
                 sizes = np.diff(stops, prepend=0)
                 stream = np.concatenate([stream, found])
-                ids = np.concatenate([ids, piece.column("doc_id").to_numpy(zero_copy_only=False)])
+                ids = np.concatenate([ids, pc.fill_null(piece.column("doc_id"), NO_ID).to_numpy()])
                 totals, starts = np.concatenate([totals, sizes]), np.concatenate([starts, stops - sizes + held])
                 ends, sentences = np.concatenate([ends, stops + held]), sentences + held
             if not len(stream):
@@ -176,9 +180,9 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int
             owner, window = np.searchsorted(ends, begins, "right"), np.searchsorted(cuts, begins, "right")
             data = stream.astype("<u4", copy=False)
             sums = [zlib.crc32(data[a:b]) for a, b in zip(begins.tolist(), edges.tolist())]
-            columns = [ids[owner], begins - starts[owner], edges - begins, sums, totals[owner], sequence + window,
+            columns = [begins - starts[owner], edges - begins, sums, totals[owner], sequence + window,
                        begins - np.append(0, cuts)[window]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+            yield pa.RecordBatch.from_arrays([pa.array(ids[owner], mask=ids[owner] == NO_ID), *(pa.array(c, pa.int64()) for c in columns)],
                                              [c.split()[0] for c in PIECES.split(", ")])
             sequence += len(cuts)
             done, left = cuts[-1], ends > cuts[-1]

@@ -96,8 +96,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = TOP, lists: int =
     Both tables hold (vec_id, vector) with whole numbers.  Ties go to the
     smaller vec_id; a query with fewer candidates gets them all.  Vectors are
     compared with queries of the same number of components.  Blocks of vectors
-    meet blocks of queries, so a task holds one of each at any size.
+    meet blocks of queries, so a task holds one of each at any size.  Vectors
+    that share a vec_id are candidates each; as queries they count once, with
+    the smallest vector.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     spread = lambda n, size: max(1, -(-n // size))
     n_blocks, q_blocks = spread(vectors.count(), block_vectors), spread(queries.count(), block_queries)
     place = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))

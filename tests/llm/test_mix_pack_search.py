@@ -67,6 +67,17 @@ def test_mix_is_repeatable_and_gives_documents(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_mixed_documents_keep_repeated_rows_and_rows_without_id(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "en", "x", 7)] * 3 + [(None, "e f g", "en", "x", 5), (None, None, None, None, None)],
+                                 DOCS).selectExpr("*", "'kept' AS size", "1 AS taken")
+    mixed = mixing.mixed_documents(docs, share=1.2)
+    assert mixed.schema.names == docs.schema.names
+    rows = mixed.collect()
+    assert sum(len(r["text"].split()) for r in rows) == 18
+    assert all(r["n_chars"] == len(r["text"]) and r["size"] == "kept" for r in rows)
+    assert any(r["doc_id"] is None for r in rows)
+
+
 @pytest.fixture(scope="module")
 def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -115,6 +126,12 @@ def test_packing_keeps_every_token_once(spark, data_root, tokenizer_file):
     assert packing.pack(docs.limit(0), tokenizer_file).count() == 0
 
 
+def test_packing_takes_rows_without_id(spark, tokenizer_file):
+    docs = spark.createDataFrame([(None, "one two", "en", "s", 7), (4, None, None, None, None), (None, None, None, None, None)], DOCS)
+    rows = packing.pack(docs.coalesce(1), tokenizer_file).collect()
+    assert sorted((r["doc_id"] or 0, r["doc_tokens"]) for r in rows) == [(0, 1), (0, 3), (4, 1)]
+
+
 def test_cuts_cost_least():
     rng = random.Random(2)
     for _ in range(200):
@@ -150,6 +167,13 @@ def test_search_matches_brute_force(spark):
     assert vector_search.nearest(none, none).count() == 0
 
 
+def test_search_takes_a_repeated_query_once(spark):
+    rows = [(10, [1, 0])] * 3 + [(i, [i, 1]) for i in range(1, 8)] + [(7, [7, 1])]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    got = vector_search.nearest(table, table.where("vec_id = 10"), top=5).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"], r["score"]) for r in got] == [(1, 7, 7), (2, 7, 7), (3, 6, 6), (4, 5, 5), (5, 4, 4)]
+
+
 def test_word_pattern_is_the_byte_split():
     text = "a\x1cb\x85c  d\te\x0bf\x0cg\rh\ni"
     assert [w.encode() for w in re.findall(r"[^\x20\x09-\x0D]+", text)] == text.encode().split()
