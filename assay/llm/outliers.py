@@ -85,7 +85,8 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
     names, floors = list(features), list(features.values())
     p = len(names)
     middle = [F.percentile_approx(n, 0.5) for n in names]
-    start = rows.groupBy("kin").agg(F.array(*middle).alias("centre"))
+    # one row a group, written so that Spark knows how small it is and no join gathers a group in one task
+    start = written(rows.groupBy("kin").agg(F.array(*middle).alias("centre")), "outliers")
     off = rows.join(start, "kin").groupBy("kin", "centre").agg(
         F.array(*[F.percentile_approx(F.abs(F.col(n) - F.col("centre")[i]), 0.5) for i, n in enumerate(names)]).alias("off"))
     inverse = [1 / (F.pow(1.4826 * F.col("off")[i], 2) + floors[i] ** 2) if i == j else F.lit(0.0)
@@ -97,7 +98,7 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
     products = F.array(*[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).alias("products")
     for _ in range(steps):
         far = rows.join(estimate, "kin").select("kin", *names, _distance(names).alias("distance"))
-        limits = far.groupBy("kin").agg(F.percentile_approx("distance", core).alias("limit"))
+        limits = written(far.groupBy("kin").agg(F.percentile_approx("distance", core).alias("limit")), "outliers")
         near = far.join(limits, "kin").where("distance <= limit")
         estimate = written(_estimates(near.groupBy("kin").agg(means, products), names, floors, scale), "outliers")
     return estimate
@@ -118,8 +119,8 @@ def judged(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: in
     counts = written(counts.withColumn("base_failed", failed), "outliers")
     rows = counts.where("not base_failed")
     pair = F.to_json(F.struct("group_lang", "group_source"))
-    sizes = rows.groupBy("group_lang", "group_source").count().select(
-        pair.alias("pair"), F.when(F.col("count") >= min_group, pair).otherwise(F.to_json(F.struct("group_lang"))).alias("kin"))
+    sizes = written(rows.groupBy("group_lang", "group_source").count().select(
+        pair.alias("pair"), F.when(F.col("count") >= min_group, pair).otherwise(F.to_json(F.struct("group_lang"))).alias("kin")), "outliers")
     features = {name: F.expr(text) for name, (text, _) in FEATURES.items()}
     rows = written(rows.select("doc_id", pair.alias("pair"), *[e.alias(n) for n, e in features.items()])
                    .join(sizes, "pair").drop("pair"), "outliers")
