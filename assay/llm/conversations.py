@@ -111,23 +111,23 @@ def _schema(ddl: str, lists: pa.DataType | None = None) -> pa.Schema:
     return pa.schema([(name, types.get(kind, lists)) for name, kind in fields])
 
 
-def _solve_blocks(batches):
+def _solve_blocks(block_bits: int):
     """One row for each block of a conversation: its faults, and the lightest way from each state to each other."""
 
-    def solved():
+    def solved(batches):
         for (conv, block), rows in groupby(_rows(batches), key=lambda row: row[:2]):
             _, _, places, numbers, codes = zip(*rows)
             roles, faults = [c[0] for c in codes], [c[1] for c in codes]
             known = [n for n in numbers if n is not None]
             # another conversation before it in the same stretch of places means that this one begins here
-            starts = (START,) if places[0] % (1 << BLOCK_BITS) else range(4)
+            starts = (START,) if places[0] % (1 << block_bits) else range(4)
             moves = [{"start": p, "stop": q, "cost": cost, "audit": audit}
                      for p in starts for q, (cost, audit) in lightest(codes, p).items()]
             yield (conv, block, places[0], len(codes), faults.count("b"), faults.count("d"), faults.count("t"),
                    sum(a + b not in SOUND_PAIRS for a, b in zip(roles, roles[1:])), roles[0], roles[-1],
                    known[0] if known else None, known[-1] if known else None, len(set(known)), moves)
 
-    return _batches(solved(), _schema(_BLOCK, _MOVES))
+    return lambda batches: _batches(solved(batches), _schema(_BLOCK, _MOVES))
 
 
 def _joined(left: dict, right: dict) -> dict:
@@ -200,7 +200,7 @@ def _replay(batches):
     return _batches(edits(), _schema("conv_id long, step long, edit string, place long, new_role string"))
 
 
-def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def repair(conversations: DataFrame, block_bits: int = BLOCK_BITS) -> tuple[DataFrame, DataFrame]:
     """The cheapest repair of every conversation, and the repaired turns.
 
     The first table has one row for each conv_id: ``gaps`` (turn numbers
@@ -215,7 +215,8 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     or text counts as one space; turns without conv_id form one conversation.
     An empty table gives two empty ones.
 
-    The audit of a conversation is one value, so one task holds a few letters
+    A conversation is solved in blocks of ``2 ** block_bits`` turns, which
+    never changes the result.  Its audit is one value, so one task holds a few letters
     for each of its turns; texts are never gathered.
     """
     space = F.lit(" ")
@@ -235,13 +236,13 @@ def repair(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     again = (F.col("fault") != "b") & F.coalesce(F.col("place") > F.col("earliest"), F.lit(False))
     code = F.concat("initial", F.when(again, "d").otherwise(F.col("fault")))
     coded = written(facts.join(repeats, F.col("conv_id").eqNullSafe(F.col("own")) & (F.col("mark") == F.col("seen")), "left")
-                    .select("conv_id", F.shiftright("place", BLOCK_BITS).alias("block"), "place", "turn", code.alias("code")), "turns")
-    blocks = coded.repartition("conv_id", "block").sortWithinPartitions("conv_id", "place").mapInArrow(_solve_blocks, _BLOCK)
+                    .select("conv_id", F.shiftright("place", block_bits).alias("block"), "place", "turn", code.alias("code")), "turns")
+    blocks = coded.repartition("conv_id", "block").sortWithinPartitions("conv_id", "place").mapInArrow(_solve_blocks(block_bits), _BLOCK)
     plans = written(blocks.repartition("conv_id").sortWithinPartitions("conv_id", "block").mapInArrow(_join_blocks, _PLAN), "turns")
 
     packed = coded.groupBy("block", F.col("conv_id").alias("own")).agg(
         F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "code"))), lambda x: x["code"]), "").alias("codes"))
-    cuts = plans.select("conv_id", F.inline("cuts")).withColumn("part", F.shiftright("place", BLOCK_BITS))
+    cuts = plans.select("conv_id", F.inline("cuts")).withColumn("part", F.shiftright("place", block_bits))
     cuts = cuts.join(packed, (F.col("part") == F.col("block")) & F.col("conv_id").eqNullSafe(F.col("own")))
     edits = (cuts.select("conv_id", "place", "start", "step", "edits", "codes")
              .mapInArrow(_replay, "conv_id long, step long, edit string, place long, new_role string"))
