@@ -31,6 +31,9 @@ BAND_BINS = 5
 # Members of a family that are held at once on either side of a comparison.
 BLOCK = 2048
 
+# Size of the filter that tells which documents are compared, as a power of two; a full one only costs time.
+MARK_BITS = 26
+
 _STEP = 0x9E3779B97F4A7C15
 _FACTORS = 0xC2B2AE3D27D4EB4F
 _WORD = 1 << 64
@@ -110,18 +113,37 @@ def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     return texts(docs).mapInArrow(run, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
+def _node_marks(nodes: DataFrame) -> np.ndarray:
+    """One bit for each hash slot that a node falls into: a filter of fixed size, filled by Spark."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(1 << MARK_BITS)) + 1  # bitmaps number bits from one
+    parts = nodes.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros(1 << MARK_BITS >> 3, np.uint8)
+    for row in parts.collect():
+        start = (row["part"] - 1) * len(row["bits"])
+        held = np.frombuffer(row["bits"], np.uint8)[:len(out) - start]
+        out[start:start + len(held)] = held
+    return out
+
+
 def _sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, shingles): the whole shingle set of each of ``nodes``, as bytes."""
+    """(node, shingles): the whole shingle set of each of ``nodes``, as bytes, with a few that are no nodes.
+
+    Texts stay where they are: a document is passed over if its slot holds no node.
+    """
+    marks = _node_marks(nodes)
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << MARK_BITS))
 
     def run(batches):
-        for piece in pieces(batches, 4 << 20):
-            sizes, shingles = shingle_sets(piece.column("text").to_pylist(), shingle_words)
-            data, ends = shingles.tobytes(), 8 * np.cumsum(sizes)
-            sets = [data[a:b] for a, b in zip((ends - 8 * sizes).tolist(), ends.tolist())]
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            wanted = batch.filter(pa.array((marks[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)))
+            for piece in pieces([wanted], 4 << 20):
+                sizes, shingles = shingle_sets(piece.column("text").to_pylist(), shingle_words)
+                data, ends = shingles.tobytes(), 8 * np.cumsum(sizes)
+                sets = [data[a:b] for a, b in zip((ends - 8 * sizes).tolist(), ends.tolist())]
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(sets, pa.binary())], ["node", "shingles"])
 
-    wanted = docs.join(nodes, docs["doc_id"].cast("long") == nodes["node"], "left_semi")
-    return texts(wanted).mapInArrow(run, "node long, shingles binary")
+    return texts(docs.where("doc_id is not null"), slot.alias("slot")).mapInArrow(run, "node long, shingles binary")
 
 
 def _similar(shared: np.ndarray, one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
@@ -180,9 +202,9 @@ def similar_links(docs: DataFrame, signatures: DataFrame, shingle_words: int, pe
     other: they are compared with the rest of the root's family, block by
     block, in as many tasks as there are pairs of blocks.
     """
-    postings = signatures.select(F.posexplode("bands").alias("band", "key"), "node")
-    roots = postings.groupBy("band", "key").agg(F.min("node").alias("root"), F.count("*").alias("members"))
-    met = written(postings.join(roots.where("members > 1").drop("members"), ["band", "key"]).where("node != root")
+    postings = signatures.select(F.explode("bands").alias("key"), "node")
+    roots = postings.groupBy("key").agg(F.min("node").alias("root"), F.count("*").alias("members"))
+    met = written(postings.join(roots.where("members > 1").drop("members"), "key").where("node != root")
                   .select("node", "root").distinct(), "similar")
     sets = written(_sets(docs, met.select("node").union(met.select("root")).distinct(), shingle_words), "similar")
     both = met.join(sets, "node").join(sets.select(F.col("node").alias("root"), F.col("shingles").alias("root_shingles")), "root")
