@@ -193,8 +193,8 @@ def share_sql(df: DataFrame, a: Analyzer) -> tuple[str, str | None]:
     if op == "in_range":
         lo, hi, inc_lo, inc_hi = a.values
         x = number_sql(df, cols[0])
-        return (f"({x} IS NULL OR ({x} {'>=' if inc_lo else '>'} {float(lo)!r} AND "
-                f"{x} {'<=' if inc_hi else '<'} {float(hi)!r}))"), None
+        ends = [f"{x} {sign}{'=' * inc} {float(end)!r}" for sign, inc, end in ((">", inc_lo, lo), ("<", inc_hi, hi)) if end is not None]
+        return f"({x} IS NULL OR ({' AND '.join(ends) or 'true'}))", None
     if op == "type_share":
         (cls,) = a.values
         if cls == "Null":

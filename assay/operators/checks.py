@@ -233,8 +233,9 @@ def is_contained_in(c, allowed, lo=None, hi=None, label=None) -> Constraint:
 
 
 def is_contained_in_range(c, lower, upper, include_lower=True, include_upper=True, label=None) -> Constraint:
-    """Every non-null value inside [lower, upper]; a false flag makes that end strict."""
-    metric = _share("in_range", (c,), (float(lower), float(upper), bool(include_lower), bool(include_upper)))
+    """Every non-null value inside [lower, upper]; a false flag makes that end strict, None leaves it open."""
+    lower, upper = (None if end is None else float(end) for end in (lower, upper))
+    metric = _share("in_range", (c,), (lower, upper, bool(include_lower), bool(include_upper)))
     text = f"isContainedIn({c},{fmt(lower)},{fmt(upper)},{fmt(bool(include_lower))},{fmt(bool(include_upper))})"
     return Constraint(label or text, metric, "equals_one")
 

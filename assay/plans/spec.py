@@ -15,7 +15,8 @@ import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import (AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+                            IllegalArgumentException, NumberFormatException, ParseException, SparkRuntimeException)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -38,6 +39,14 @@ BOUND_KEYS = ("doubleValue", "minValue", "maxValue", "lowerBound", "upperBound")
 RESULT_SCHEMA = "spec_id bigint, kind string, name string, instance string, value double, status string"
 WRITE_THREADS = 8
 
+# What Spark raises for a rule that it can't analyse or compute, as opposed to a failing cluster.
+RULE_ERRORS = (AnalysisException, ArithmeticException, ArrayIndexOutOfBoundsException, DateTimeException,
+               IllegalArgumentException, NumberFormatException, ParseException, SparkRuntimeException)
+
+# Metrics and checks of two columns, and metrics of any number of them; all others but Size take one.
+PAIRED = {"MutualInformation", "Correlation", "hasMutualInformation", "hasCorrelation", "isLessThan", "isLessThanOrEqualTo",
+          "isGreaterThan", "isGreaterThanOrEqualTo"}
+
 
 def explode_rules(specs: DataFrame) -> DataFrame:
     """One row per analyser and check of every spec, with the spec's source and destination.
@@ -142,12 +151,26 @@ def _cols(column_name: str | None, multiple: str | None = None) -> tuple:
     return (column_name,) if column_name else ()
 
 
+def _check_columns(function: str, cols: tuple) -> tuple:
+    """``cols``, if there are as many as ``function`` works on."""
+    if not cols or not all(cols):
+        raise ValueError(f"{function} names no column")
+    if function in PAIRED and len(cols) != 2:
+        raise ValueError(f"{function} takes two columns, not {len(cols)}")
+    if function not in PAIRED and function in A.METRIC_NAMES and function not in A.FREQUENCY_KINDS and len(cols) != 1:
+        raise ValueError(f"{function} takes one column, not {len(cols)}")
+    return cols
+
+
 def analyzer_from_rule(function: str, column_name: str | None, condition: str | None) -> A.Analyzer:
-    cols = _cols(column_name)
+    """The metric that an accepted rule names; a ValueError says what it lacks."""
     if function == "Size":
         return A.Size()
+    if function in ("Compliance", "PatternMatch") and not condition:
+        raise ValueError(f"{function} has no condition")
     if function == "Compliance":
         return A.Compliance(column_name, condition)
+    cols = _check_columns(function, _cols(column_name))
     if function == "PatternMatch":
         return A.PatternMatch(cols[0], condition)
     if function == "ApproxQuantile":
@@ -157,6 +180,7 @@ def analyzer_from_rule(function: str, column_name: str | None, condition: str |
 
 def constraint_from_rule(function: str, column_name: str | None, params: str | None,
                          multiple: str | None) -> C.Constraint:
+    """The check that an accepted rule names; a ValueError says what it lacks."""
     p = json.loads(params) if params else {}
     lo = float(p["minValue"]) if p.get("minValue") not in (None, "") else None
     hi = float(p["maxValue"]) if p.get("maxValue") not in (None, "") else None
@@ -164,6 +188,7 @@ def constraint_from_rule(function: str, column_name: str | None, params: str | N
     many = _cols(None, multiple) or _cols(column_name)
     if function == "hasSize":
         return C.has_size(lo if lo is not None else 0)
+    _check_columns(function, many if function in PAIRED else _cols(column_name) or many)
     simple = {"isPrimaryKey": C.is_primary_key, "isComplete": C.is_complete, "isUnique": C.is_unique}
     if function in simple:
         return simple[function](col)
@@ -196,10 +221,11 @@ def constraint_from_rule(function: str, column_name: str | None, params: str | N
     if function in comparisons:
         return comparisons[function](many[0], many[1], lo, hi)
     if function == "isContainedIn":
-        if p.get("lowerBound") is not None or p.get("upperBound") is not None:
+        lower, upper = (None if p.get(k) is None else float(p[k]) for k in ("lowerBound", "upperBound"))
+        if lower is not None or upper is not None:
             inc_lo, inc_hi = (str(p.get(k, "true")).strip().lower() != "false"
                               for k in ("includeLowerBound", "includeUpperBound"))
-            return C.is_contained_in_range(col, float(p["lowerBound"]), float(p["upperBound"]), inc_lo, inc_hi)
+            return C.is_contained_in_range(col, lower, upper, inc_lo, inc_hi)
         values = json.loads(multiple) if multiple else []
         return C.is_contained_in(col, values, lo, hi)
     raise ValueError(f"unknown check {function!r}")
@@ -211,8 +237,9 @@ def run_specs(spark: SparkSession, specs: DataFrame, load_source: Callable[[str,
               destination_root: str, history_path: str) -> DataFrame:
     """Run every spec: measure, check, write reports and metrics, save history.
 
-    Only accepted rules run.  Specs reading the same source share one
-    analysis.  Each spec writes ``checks`` (only when a check failed) and
+    Only accepted rules run; a rejected one gives a row whose status says
+    why, whether it was found before the run or could not be computed, and
+    stops no other rule.  Specs reading the same source share one analysis.  Each spec writes ``checks`` (only when a check failed) and
     ``metrics`` under its destination, re-based under ``destination_root``,
     in its own format and save mode, and saves its metrics to the history
     under one run key tagged with the spec.  Returns one row per spec
@@ -229,19 +256,43 @@ def run_specs(spark: SparkSession, specs: DataFrame, load_source: Callable[[str,
         source = load_source(path, fmt)
         entry = bound.setdefault(id(source), (source, []))
         entry[1].extend(group)
-    accepted_rows = []
+    results = [_rejected(r, "no source") for r in rules.where("source_path is null").collect()]
     for source, group in bound.values():
         paths = sorted({r["source_path"] for r in group})
         validated = validate_rules(rules.where(F.col("source_path").isin(*paths)), source.schema)
-        ok = {(r["spec_id"], r["kind"], r["position"]) for r in validated.where("status = 'accepted'").collect()}
-        accepted_rows.append((source, [r for r in group if (r["spec_id"], r["kind"], r["position"]) in ok]))
-
-    results = []
-    for source, group in accepted_rows:
-        results.extend(_run_source(spark, source, group, destination_root, history_path))
+        reasons = {(r["spec_id"], r["kind"], r["position"]): r["reason"] for r in validated.where("status = 'rejected'").collect()}
+        refused = [(r, reasons.get((r["spec_id"], r["kind"], r["position"]))) for r in group]
+        results += [_rejected(r, reason) for r, reason in refused if reason]
+        results += _run_source(spark, source, [r for r, reason in refused if not reason], destination_root, history_path)
     return spark.createDataFrame(results, RESULT_SCHEMA)
 
 
+def _rejected(rule, reason: str | Exception) -> tuple:
+    """The result row of a rule that did not run."""
+    lines = str(reason).strip().splitlines()
+    return (rule["spec_id"], rule["kind"], rule["function"], rule["column_name"], None,
+            f"Rejected: {lines[0] if lines else type(reason).__name__}")
+
+
+def _measured(source: DataFrame, analyzers: list) -> tuple[dict, dict]:
+    """Metric rows by metric key, and the error of each metric that can't be computed.
+
+    All metrics share one analysis.  Only if that fails are they halved until
+    the culprits stand alone, so one bad rule costs reruns but no other result.
+    """
+    metrics: dict = {}
+    try:
+        for r in A.run_analysis(source, analyzers).collect():
+            metrics.setdefault(r["metric_key"], []).append(r)
+        return metrics, {}
+    except RULE_ERRORS as error:
+        if len(analyzers) == 1:
+            return {}, {analyzers[0].key: error}
+    half = len(analyzers) // 2
+    (metrics, errors), (more, others) = _measured(source, analyzers[:half]), _measured(source, analyzers[half:])
+    return metrics | more, errors | others
+
+
 def _rules_by_source(rules: DataFrame) -> dict:
     groups: dict = {}
     for r in rules.where(F.col("source_path").isNotNull()).collect():
@@ -250,28 +301,25 @@ def _rules_by_source(rules: DataFrame) -> dict:
 
 
 def _run_source(spark, source: DataFrame, rules, destination_root: str, history_path: str) -> list:
-    per_spec: dict = {}
-    out: list = []
+    bound, out = [], []
     for r in rules:
-        entry = per_spec.setdefault(r["spec_id"], {"rule": r, "analyzers": [], "checks": []})
         try:
             if r["kind"] == "analyser":
-                if r["function"] == "Compliance":
-                    source.where(r["condition"])  # analysed here, so that a bad predicate stops only its own rule
-                entry["analyzers"].append(analyzer_from_rule(r["function"], r["column_name"], r["condition"]))
+                bound.append((r, analyzer_from_rule(r["function"], r["column_name"], r["condition"]), None))
             else:
-                entry["checks"].append(constraint_from_rule(r["function"], r["column_name"], r["params"],
-                                                            r["multiple_columns"]))
-        except (AnalysisException, ParseException, ValueError, KeyError, IndexError, TypeError) as error:
-            reason = str(error).splitlines()[0] if str(error) else type(error).__name__
-            out.append((r["spec_id"], r["kind"], r["function"], r["column_name"], None, f"Rejected: {reason}"))
-    every = [a for e in per_spec.values() for a in e["analyzers"]] + \
-            [c.metric for e in per_spec.values() for c in e["checks"]]
-    if not every:
+                check = constraint_from_rule(r["function"], r["column_name"], r["params"], r["multiple_columns"])
+                bound.append((r, check.metric, check))
+        except (ValueError, KeyError, IndexError, TypeError) as error:
+            out.append(_rejected(r, error))
+    if not bound:
         return out
-    metrics: dict = {}
-    for r in A.run_analysis(source, every).collect():
-        metrics.setdefault(r["metric_key"], []).append(r)
+    metrics, errors = _measured(source, list(dict.fromkeys(metric for _, metric, _ in bound)))
+    out += [_rejected(r, errors[metric.key]) for r, metric, _ in bound if metric.key in errors]
+    per_spec: dict = {}
+    for r, metric, check in bound:
+        if metric.key not in errors:
+            entry = per_spec.setdefault(r["spec_id"], {"rule": r, "analyzers": [], "checks": []})
+            entry["checks" if check else "analyzers"].append(check or metric)
     points, writes = [], []
     stamp = int(time.time() * 1000)
     for spec_id, e in per_spec.items():
@@ -296,12 +344,18 @@ def _run_source(spark, source: DataFrame, rules, destination_root: str, history_
         points += [(stamp, tags, m["entity"], m["instance"], m["name"], m["value"], key)
                    for key in used for m in metrics.get(key, []) if m["value"] is not None]
     results = spark.createDataFrame(out, RESULT_SCHEMA)
-    # The per-spec outputs are small and independent: submit their writes concurrently.
+    # The per-spec outputs are small: submit their writes concurrently, those into one place one after another.
+    places: dict = {}
+    for write in writes:
+        places.setdefault(write[2], []).append(write)
+
+    def write_all(into: list) -> None:
+        for spec_id, kind, path, fmt, mode in into:
+            write_table(results.where((F.col("spec_id") == spec_id) & (F.col("kind") == kind)), path, fmt, mode)
+
     with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
-        done = [pool.submit(write_table, results.where((F.col("spec_id") == s) & (F.col("kind") == k)), path, fmt,
-                            mode) for s, k, path, fmt, mode in writes]
-        for f in done:
-            f.result()
+        for done in [pool.submit(write_all, into) for into in places.values()]:
+            done.result()
     if points:
         H.save_points(spark.createDataFrame(points, "dataset_date bigint, tags map<string,string>, entity string, "
                                                     "instance string, name string, value double, metric_key string"),

@@ -89,3 +89,39 @@ def test_run_spec_file_end_to_end(spark, tmp_path):
     assert rows[("check", "isComplete(address)")][1] == "Failure"
     assert spark.read.parquet(str(out / "out/demo/checks")).count() == 2
     assert spark.read.parquet(str(out / "profiles")).where("column = 'address'").first()["completeness"] == 0.5
+
+
+BAD_RULES = [
+    ("analyser", ("PatternMatch", "a", "("), "pattern"),
+    ("analyser", ("Compliance", "label", "a > ("), "syntax"),
+    ("analyser", ("Compliance", "label", "no_such_column = 1"), "no_such_column"),
+    ("analyser", ("Compliance", "label", "raise_error('never') IS NULL"), "never"),
+    ("analyser", ("Correlation", "n", None), "two columns"),
+    ("analyser", ("MutualInformation", '["a", "n", "a"]', None), "two columns"),
+    ("analyser", ("Mean", '["a", "n"]', None), "one column"),
+    ("analyser", ("Completeness", None, None), "no column"),
+    ("analyser", ("noSuchMetric", "a", None), "unknown function"),
+    ("check", ("c", "hasPattern", "a", '{"pattern": "[", "minValue": "0"}', None), "pattern"),
+    ("check", ("c", "isLessThan", "a", "{}", None), "two columns"),
+    ("check", ("c", "hasMin", "gone", "{}", None), "missing column"),
+]
+
+
+def test_a_bad_rule_is_reported_and_stops_no_other_spec(spark, tmp_path):
+    good = ([("Size", None, None), ("Completeness", "a", None)],
+            [("c", "isContainedIn", "n", '{"lowerBound": "2"}', None), ("c", "isContainedIn", "n", '{"upperBound": "3"}', None)])
+    place = (("/in", "json"), ("/out", "parquet", "append"))
+    specs = [(0, "good", good, *place), (99, "no source", ([("Size", None, None)], []), (None, "json"), place[1])]
+    for i, (kind, rule, _) in enumerate(BAD_RULES, 1):
+        specs.append((i, "bad", ([rule], []) if kind == "analyser" else ([("Size", None, None)], [rule]), *place))
+    source = spark.createDataFrame([("x", 1), (None, 3), ("y", None)], "a string, n int")
+    rows = S.run_specs(spark, spark.createDataFrame(specs, SPEC_SCHEMA), lambda path, fmt: source, str(tmp_path / "out"),
+                       str(tmp_path / "history")).collect()
+    assert sorted((r["name"], r["value"], r["status"]) for r in rows if r["spec_id"] == 0) == [
+        ("Completeness", 2 / 3, None), ("Size", 3.0, None),
+        ("isContainedIn(n,2,None,true,true)", 2 / 3, "Failure"), ("isContainedIn(n,None,3,true,true)", 1.0, "Success")]
+    rejected = {r["spec_id"]: r["status"] for r in rows if (r["status"] or "").startswith("Rejected")}
+    assert rejected.pop(99) == "Rejected: no source"
+    assert sorted(rejected) == list(range(1, len(BAD_RULES) + 1))
+    for i, (_, rule, reason) in enumerate(BAD_RULES, 1):
+        assert reason.lower() in rejected[i].lower(), (rule, rejected[i])
