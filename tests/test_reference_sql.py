@@ -12,6 +12,7 @@ from assay.plans import landing as W
 from assay.plans import landing_quality as L
 from assay.plans import records as R
 from assay.plans import spec as S
+from assay.plans import stewardship as T
 
 from sqlcompare import canonical, duck
 
@@ -49,6 +50,8 @@ PAIRS = [
     (R.parse_balances, R.PARSE_BALANCES_SQL), (R.quarantine_summary, R.QUARANTINE_SUMMARY_SQL), (H.history_load_by_key, H.HISTORY_LOAD_BY_KEY_SQL),
     (S.explode_spec_rules, S.EXPLODE_SPEC_RULES_SQL), (S.spec_validation, S.SPEC_VALIDATION_SQL),
     (W.parse_raw_files, W.PARSE_RAW_FILES_SQL), (W.quarantine_raw_files, W.QUARANTINE_RAW_FILES_SQL),
+    (T.record_violations, T.RECORD_VIOLATIONS_SQL), (T.entity_current_state, T.ENTITY_CURRENT_STATE_SQL),
+    (T.orphan_records, T.ORPHAN_RECORDS_SQL), (T.weekly_value_drift, T.WEEKLY_VALUE_DRIFT_SQL),
     (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
 ]
 
