@@ -33,3 +33,19 @@ def start_table(like: DataFrame, path: str, fmt: str = "parquet") -> str:
     (like.limit(0).withColumn("batchID", F.lit(None).cast("long"))
      .write.format(fmt).mode("errorifexists").save(path))
     return path
+
+
+def reset_table(spark: SparkSession, name: str, schema: str, path: str) -> str:
+    """Drop the result table ``name`` and create it anew: empty, with the columns of ``schema`` after a ``batchID``.
+
+    Its rows lie at ``path``, which must be new.  Dropping takes the old table
+    out of the catalog and leaves its files, so a reader that has begun on them
+    can finish.  Only tables made this way are reset: for one that owns its
+    files, dropping would delete them, and that is refused.
+    """
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is no result table with files of its own place; it is not dropped")
+        spark.sql(f"DROP TABLE {name}")
+    spark.createDataFrame([], f"batchID bigint, {schema}").write.option("path", path).saveAsTable(name)
+    return name
