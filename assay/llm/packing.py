@@ -11,7 +11,9 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections import deque
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from assay.llm.text import documents, pieces, split_words, texts, word_codes
+from assay.llm.text import documents, pieces, split_words, texts
 
 LENGTH = 2048
 END_ID = 1
@@ -43,24 +45,26 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 _MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'")
 
 
-class WordTokenizer:
-    """Ids of words by a tokenizer that never joins text across white space.
+class WordTokenizer(dict):
+    """Numbers for words, and the ids of each numbered word by a tokenizer that never joins text across white space.
 
-    Words of Latin letters with trailing marks, nearly all words, go straight
-    to the tokenizer's model; the rest take its whole path.
+    A word is tokenized and numbered when it is first looked up.  Words of
+    Latin letters with trailing marks, nearly all words, go straight to the
+    tokenizer's model; the rest take its whole path.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         # a byte-level model spells a printable byte as itself and the others as characters from 256 on
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         others = [b for b in range(256) if b not in printable]
         self.spelling = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.known: dict[bytes, list[int]] = {}
         self.marks: dict[str, list[int]] = {"": []}
+        self.flat, self.sizes, self.closing = array("I"), array("q"), bytearray()
 
     def _ids(self, word: bytes) -> list[int]:
         text = word.decode("utf-8", "replace")
@@ -75,30 +79,43 @@ class WordTokenizer:
             self.marks[marks] = [t.id for t in self.model.tokenize(marks)]
         return [t.id for t in self.model.tokenize(spelled)] + self.marks[marks]
 
-    def ids(self, words: list[bytes]) -> list[list[int]]:
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._ids(word)
-        return [known[word] for word in words]
+    def __missing__(self, word: bytes) -> int:
+        ids = self._ids(word)
+        self.flat.extend(ids)
+        self.sizes.append(len(ids))
+        self.closing.append(word[-1:] in b".!?")
+        self[word] = number = len(self.sizes) - 1
+        return number
+
+    def forget(self) -> None:
+        """Start numbering anew."""
+        self.clear()
+        self.flat, self.sizes, self.closing = array("I"), array("q"), bytearray()
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which later tasks find with the words it has seen."""
+    return WordTokenizer(definition)
 
 
 def token_stream(values: list[bytes], tokenizer: WordTokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All ids of the texts in one row, where each text ends and where its sentences end."""
     # ids don't depend on ASCII case, except in the name of a special token
     counts, words = split_words([v if b"<|" in v else v.lower() for v in values])
-    codes, distinct = word_codes(words)
-    ids = [*tokenizer.ids(distinct), [end_id]]
-    codes = np.insert(codes, np.cumsum(counts), len(distinct))
-    closing = np.fromiter((w[-1:] in b".!?" for w in distinct), bool, len(distinct))
-    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-    flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(sizes.sum()))
-    at = np.cumsum(sizes[codes])
-    shift = (np.cumsum(sizes) - sizes)[codes] - (at - sizes[codes])
-    stream = flat[np.arange(at[-1]) + np.repeat(shift, sizes[codes])]
-    return stream, at[codes == len(distinct)], at[np.append(closing, False)[codes]]
+    if len(tokenizer) > REMEMBERED:
+        tokenizer.forget()
+    codes = np.fromiter(map(tokenizer.__getitem__, words), np.int64, len(words))
+    end = len(tokenizer.sizes)
+    codes = np.insert(codes, np.cumsum(counts), end)
+    # copies: the arrays grow with the next words
+    flat, sizes = np.append(np.array(tokenizer.flat, np.uint32), np.uint32(end_id)), np.append(np.array(tokenizer.sizes, np.int64), 1)
+    closing = np.append(np.array(tokenizer.closing, bool), False)
+    own = sizes[codes]
+    at = np.cumsum(own)
+    shift = (np.cumsum(sizes) - sizes)[codes] - (at - own)
+    stream = flat[np.arange(at[-1]) + np.repeat(shift, own)]
+    return stream, at[codes == end], at[closing[codes]]
 
 
 def window_cuts(ends: np.ndarray, costs: np.ndarray, length: int) -> list[int]:
@@ -154,7 +171,7 @@ def pack(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end_id: int
         definition = json.dumps(json.load(file), ensure_ascii=False)
 
     def run(batches):
-        tokenizer = WordTokenizer(definition)
+        tokenizer = word_tokenizer(definition)
         sequence = TaskContext.get().partitionId() << 33
         # tokens not packed yet, and for each document in them: id, tokens in all, where it starts and ends here
         stream, ids, totals, starts, ends = np.zeros(0, np.uint32), *[np.zeros(0, np.int64)] * 4
