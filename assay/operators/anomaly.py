@@ -69,6 +69,27 @@ def status(judged: DataFrame) -> DataFrame:
                       .otherwise(F.lit("Success")).alias("status"))
 
 
+def feed_alerts(points: DataFrame, limits: dict | None = None) -> tuple[DataFrame, DataFrame]:
+    """The status of every feed's newest run, and the watched history of the feeds in ``Warning``.
+
+    A feed is one set of tags.  Its newest run is the latest date among its
+    points of any metric; it is ``Warning`` if a watched point of that run is
+    anomalous.  Older anomalies raise nothing.  The first table has tags,
+    dataset_date and status, the second every watched point of the feeds to
+    look into, with ``is_trigger`` for the points that raised the alert.
+    """
+    feed = F.coalesce(F.to_json(tag_key(F.col("tags"))), F.lit("")).alias("feed")
+    newest = points.groupBy(feed).agg(F.max("dataset_date").alias("newest"))
+    judged = judge_points(points, limits).select("*", feed).join(newest, "feed")
+    judged = judged.withColumn("is_trigger", F.col("is_anomaly") & (F.col("dataset_date") == F.col("newest")))
+    raised = judged.where("is_trigger").select("feed").distinct()
+    tags = points.select("tags", feed).groupBy("feed").agg(F.any_value("tags").alias("tags"))
+    status = (tags.join(newest, "feed").join(raised.withColumn("raised", F.lit(True)), "feed", "left")
+              .select("tags", F.col("newest").alias("dataset_date"), F.when(F.col("raised"), "Warning").otherwise("Success").alias("status")))
+    history = judged.join(raised, "feed", "left_semi").select("tags", "entity", "instance", "name", "dataset_date", "value", "is_trigger")
+    return status, history
+
+
 def check_against_history(df: DataFrame, analyzers, history_path: str, dataset_date: int, tags: dict,
                           limits: dict | None = None) -> tuple[str, DataFrame]:
     """Measure ``analyzers`` on ``df``, save them to the history, and judge every watched series.

@@ -7,7 +7,7 @@ whose parent never landed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assay.functions.values import strict_timestamp
@@ -23,11 +23,12 @@ _FIELDS = {"agreement_number": "agreementNumber", "agreement_component_id": "agr
            "coverage_id": "coverageId", "account_id": "accountId"}
 
 
-def identified(df: DataFrame) -> DataFrame:
+def identified(df: DataFrame, *keep: Column) -> DataFrame:
     """Accepted records with ``entity``, identifiers, audit stamp, landing time and file; quarantined ones are left out.
 
-    Reads only these fields of the landed records.  Identifiers that an entity
+    Reads no more fields of the landed records than that.  Identifiers that an entity
     doesn't use are null; ``named`` tells whether the last one it uses is there.
+    The columns of ``keep`` are carried along.
     """
     p = F.col("payload")
     issue = E.issue_text(p.getField("objectClass"), p.getField("agreementNumber"), p.getField("accountName"))
@@ -35,11 +36,11 @@ def identified(df: DataFrame) -> DataFrame:
         F.col("source_file").alias("source_reference"), "ingested_at",
         strict_timestamp(p.getField("sysAudit").getField("sysTxDateStamp")).alias("stamp"),
         E.entity_of(p.getField("objectClass"), p.getField("accountName")).alias("entity"),
-        *[p.getField(field).alias(name) for name, field in _FIELDS.items()])
+        *[p.getField(field).alias(name) for name, field in _FIELDS.items()], *keep)
     depth = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in DEPTH.items() for x in pair]), F.col("entity")), F.lit(len(IDENTIFIERS)))
     own = [F.when(depth > i, F.col(name)).alias(name) for i, name in enumerate(IDENTIFIERS)]
-    return rows.withColumn("named", F.element_at(F.array(*IDENTIFIERS), depth).isNotNull()).select(
-        "source_reference", "ingested_at", "stamp", "entity", "named", *own)
+    others = [c for c in rows.columns if c not in IDENTIFIERS]
+    return rows.select(*others, F.element_at(F.array(*IDENTIFIERS), depth).isNotNull().alias("named"), *own)
 
 
 def landings(records: DataFrame) -> DataFrame:
@@ -69,6 +70,24 @@ def current_state(states: DataFrame) -> DataFrame:
                          "first_landed", "last_landed")
 
 
+def states_over_time(records: DataFrame, content: str = "content") -> DataFrame:
+    """(entity, identifiers, valid_from, valid_to, source_reference): every state of each thing with the time it held.
+
+    ``records`` are named ones with a stamp, and ``content`` is equal for equal
+    payloads.  Of records with one stamp the last landed counts.  A state
+    begins where the content differs from that at the stamp before, so a
+    repeat begins none and a state that comes back begins anew.  Only digests,
+    stamps and file names are put in order, repeated landings once.
+    """
+    thing = ["entity", *IDENTIFIERS]
+    last = records.groupBy(*thing, "stamp").agg(F.max(F.struct("ingested_at", "source_reference", content)).alias("last"))
+    by_stamp = Window.partitionBy(*thing).orderBy("stamp")
+    before = F.lag(F.col("last")[content]).over(by_stamp)
+    begun = last.withColumn("begins", ~F.col("last")[content].eqNullSafe(before)).where("begins")
+    return begun.select(*thing, F.col("stamp").alias("valid_from"), F.lead("stamp").over(by_stamp).alias("valid_to"),
+                        F.col("last.source_reference").alias("source_reference"))
+
+
 def orphans(records: DataFrame) -> DataFrame:
     """(source_reference, entity, parent): records whose direct parent is nowhere among ``records``.
 

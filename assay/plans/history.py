@@ -85,6 +85,16 @@ def anomaly_suite(spark: SparkSession, folder: str, destination: str | None = No
     return judged
 
 
+def anomaly_alert_history(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """The watched history of every feed whose newest run is anomalous, for review.
+
+    The status of every feed, Success or Warning, is written under ``destination``.
+    """
+    status, history = N.feed_alerts(_points(spark, folder))
+    status.write.mode("errorifexists").parquet(f"{destination or new_run_path(spark, 'anomaly_alerts')}/status")
+    return history
+
+
 # ------------------------------------------------------------ daily series
 
 def daily_series(df: DataFrame) -> DataFrame:
@@ -223,6 +233,12 @@ ANOMALY_SUITE_SQL = _judged_sql(_LIMITS, f"WHERE name IN ({', '.join(repr(n) for
 ANOMALY_RELATIVE_RATE_SQL = ("SELECT tags, entity, instance, name, dataset_date, value, previous, rate, is_anomaly "
                              f"FROM ({_judged_sql('2.0', '')})")
 
+ANOMALY_ALERT_HISTORY_SQL = (
+    "SELECT tags, entity, instance, name, dataset_date, value, is_trigger FROM (SELECT *, bool_or(is_trigger) OVER (PARTITION BY k) AS raised "
+    "FROM (SELECT j.*, n.k, j.is_anomaly AND j.dataset_date = n.newest AS is_trigger FROM "
+    f"({ANOMALY_SUITE_SQL}) j JOIN (SELECT list_sort(map_entries(tags)) AS k, max(dataset_date) AS newest FROM ({_POINTS}) GROUP BY k) n "
+    "ON n.k = list_sort(map_entries(j.tags)))) WHERE raised")
+
 HISTORY_LOAD_BY_KEY_SQL = (
     f"SELECT p.entity, p.instance, p.name, p.value FROM ({_POINTS}) p JOIN ("
     "SELECT resultKey.dataSetDate AS d, resultKey.tags AS t FROM metric_history "

@@ -7,17 +7,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from assay.functions.compare import comparable
 from assay.operators import checks as C
 from assay.operators import things as T
 from assay.operators.drift import weekly_drift
+from assay.operators.replays import reconcile
 from assay.operators.suggest import suggest_checks as suggested
 from assay.operators.violations import record_violations as violations
 from assay.plans.envelope_metrics import KNOWN_CURRENCIES, _num
+from assay.operators.records import PAYLOAD_FIELDS
 from assay.plans.records import ENTITY_ROUTING_SQL, _strict
 from assay.session import new_run_path
+from assay.sources.landed_fields import landed_fields
 from assay.sources.sinks import write_table
-from assay.sources.tables import envelopes
+from assay.sources.tables import envelopes, raw_files, read_table
 
 # The checks whose breaking records are listed for repair.
 REPAIR_CHECKS = [
@@ -51,6 +56,31 @@ def entity_current_state(spark: SparkSession, folder: str, destination: str | No
     return T.current_state(spark.read.parquet(f"{root}/states"))
 
 
+def entity_history(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """Every state that each agreement, component, coverage and account has had, with the period it held.
+
+    Records that name no thing or have no stamp are kept aside under ``destination``.
+    """
+    table = envelopes(spark, folder)
+    payload = StructType([f for f in table.schema["payload"].dataType.fields if f.name != "sysAudit"])
+    fields = F.struct(*[comparable(F.col("payload").getField(f.name), f.dataType).alias(f.name) for f in payload.fields])
+    records = T.identified(table, F.sha2(F.to_json(fields, {"ignoreNullFields": "false"}), 256).alias("content"))
+    usable = F.col("named") & F.col("stamp").isNotNull()
+    aside = f"{destination or new_run_path(spark, 'entity_history')}/aside"
+    write_table(records.where(~usable).drop("content"), aside, "parquet", "errorifexists")
+    return T.states_over_time(records.where(usable))
+
+
+def replay_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every replayed record beside the one it repeats: new, lost, changed or the same."""
+    return reconcile(read_table(spark, folder, "replays"), envelopes(spark, folder))
+
+
+def landed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the landed files, with its types and whether the declared schema knows it."""
+    return landed_fields(raw_files(spark, folder), envelopes(spark, folder).schema)
+
+
 def orphan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Components, coverages and accounts whose parent record never landed."""
     return T.orphans(T.identified(envelopes(spark, folder)))
@@ -120,3 +150,40 @@ WEEKLY_VALUE_DRIFT_SQL = (
     "SELECT field, week, value, abs(sum(now) - sum(earlier)) AS change FROM pairs GROUP BY field, week, value) "
     "SELECT w.field, w.week, w.records, CASE WHEN w.before IS NOT NULL THEN max(change) END FROM w JOIN moved "
     "ON moved.field = w.field AND moved.week = w.week GROUP BY w.field, w.week, w.records, w.before")
+
+
+def _fixed(side: str, field: str) -> str:
+    """A payload field with its maps as sorted entries."""
+    value = f"{side}.{field}"
+    if field == "underwritingParameters":
+        return f"list_sort(map_entries({value}))"
+    if field == "investmentOptions":
+        return (f"CASE WHEN {value} IS NOT NULL THEN {{'a': list_sort(map_entries({value}.allocation)), 'b': {value}.amount, "
+                f"'c': {value}.objectClass, 'd': {value}.type}} END")
+    return value
+
+
+_CONTENT = "{" + ", ".join(f"'{f}': {_fixed('v.payload', f)}" for f in PAYLOAD_FIELDS if f != "sysAudit") + "}"
+
+ENTITY_HISTORY_SQL = (
+    "WITH n AS (SELECT r.entity, r.agreement_number, CASE WHEN entity <> 'agreement' THEN agreement_component_id END AS component, "
+    f"CASE WHEN entity = 'coverage' OR {_ACCOUNT} THEN coverage_id END AS coverage, CASE WHEN {_ACCOUNT} THEN account_id END AS account, "
+    f"r.stamp, r.ingested_at, r.source_reference, {_CONTENT} AS content FROM {_IDENTIFIED} r JOIN envelopes v "
+    "ON v.source_file = r.source_reference WHERE r.stamp IS NOT NULL), "
+    "l AS (SELECT * FROM n WHERE CASE entity WHEN 'agreement' THEN true WHEN 'agreement_component' THEN component IS NOT NULL "
+    "WHEN 'coverage' THEN coverage IS NOT NULL ELSE account IS NOT NULL END QUALIFY row_number() OVER (PARTITION BY entity, "
+    "agreement_number, component, coverage, account, stamp ORDER BY ingested_at DESC, source_reference DESC) = 1), "
+    "b AS (SELECT * FROM (SELECT *, row_number() OVER thing AS place, lag(content) OVER thing AS before FROM l WINDOW thing AS "
+    "(PARTITION BY entity, agreement_number, component, coverage, account ORDER BY stamp)) WHERE place = 1 OR content IS DISTINCT FROM before) "
+    "SELECT entity, agreement_number, component, coverage, account, stamp, lead(stamp) OVER (PARTITION BY entity, agreement_number, "
+    "component, coverage, account ORDER BY stamp), source_reference FROM b")
+
+_CHANGED = ", ".join(f"CASE WHEN {_fixed('r.payload', f)} IS DISTINCT FROM {_fixed('o.payload', f)} THEN '{f}' END" for f in sorted(PAYLOAD_FIELDS))
+
+REPLAY_RECONCILIATION_SQL = (
+    "SELECT source_reference, original, CASE WHEN original IS NULL THEN 'new' WHEN lost THEN 'lost' WHEN len(changed) > 0 THEN 'changed' "
+    "ELSE 'same' END AS outcome, changed FROM (SELECT r.source_file AS source_reference, o.source_file AS original, "
+    "r.payload IS NULL AND o.payload IS NOT NULL AS lost, CASE WHEN o.source_file IS NOT NULL THEN "
+    f"list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS changed FROM replays r LEFT JOIN envelopes o "
+    "ON o.transactionId = r.transactionId AND o.ingested_at <= r.ingested_at "
+    "QUALIFY row_number() OVER (PARTITION BY r.source_file ORDER BY o.ingested_at DESC NULLS LAST, o.source_file DESC) = 1)")

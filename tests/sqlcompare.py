@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("envelopes", "raw_files", "metric_history", "job_specs")
+TABLES = ("envelopes", "replays", "raw_files", "metric_history", "job_specs")
 
 
 def duck(folder: str):

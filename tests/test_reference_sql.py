@@ -51,6 +51,8 @@ PAIRS = [
     (S.explode_spec_rules, S.EXPLODE_SPEC_RULES_SQL), (S.spec_validation, S.SPEC_VALIDATION_SQL),
     (W.parse_raw_files, W.PARSE_RAW_FILES_SQL), (W.quarantine_raw_files, W.QUARANTINE_RAW_FILES_SQL),
     (T.record_violations, T.RECORD_VIOLATIONS_SQL), (T.entity_current_state, T.ENTITY_CURRENT_STATE_SQL),
+    (T.entity_history, T.ENTITY_HISTORY_SQL), (T.replay_reconciliation, T.REPLAY_RECONCILIATION_SQL),
+    (H.anomaly_alert_history, H.ANOMALY_ALERT_HISTORY_SQL),
     (T.orphan_records, T.ORPHAN_RECORDS_SQL), (T.weekly_value_drift, T.WEEKLY_VALUE_DRIFT_SQL),
     (H.anomaly_suite, H.ANOMALY_SUITE_SQL), (H.anomaly_relative_rate, H.ANOMALY_RELATIVE_RATE_SQL),
 ]
