@@ -1,8 +1,11 @@
 """Reject documents whose statistics lie far from those of their language and source.
 
 Location and spread come from minimum-covariance-determinant estimates, which
-junk can't pull towards itself: starting from medians, each step refits mean
-and covariance on the three quarters of a group that lie nearest.
+junk can't pull towards itself.  From several starts, each step refits mean and
+covariance on the three quarters of a group that lie nearest, which never
+raises the determinant; the start that ends with the smallest one counts.
+A source's estimate is then drawn towards that of its language, the more so the
+fewer documents it has.
 """
 
 from __future__ import annotations
@@ -24,8 +27,8 @@ MAX_REPEATED_PERCENT = 50
 CORE = 0.75
 STEPS = 6
 
-# A source with fewer documents in a language shares the estimate of that language's other small sources.
-MIN_GROUP = 200
+# Documents of a source in a language that weigh as much as all the language's.
+HALF_WEIGHT = 100
 
 # Share of a normal population inside the accepted distance.
 ACCEPTED = 0.99999
@@ -60,73 +63,104 @@ def _distance(names: list[str]):
 
 
 def _estimates(moments: DataFrame, names: list[str], floors: list[float], scale: float) -> DataFrame:
-    """Centre and inverse covariance of each group from its means and mean products."""
+    """Centre, covariance, its inverse and determinant for each group and start, from means and mean products."""
     p = len(names)
 
     def run(frames):
         for frame in frames:
-            rows = []
-            for means, products in zip(frame["means"], frame["products"]):
-                mean = np.array(means)
-                spread = scale * (np.array(products).reshape(p, p) - np.outer(mean, mean)) + np.diag(np.square(floors))
-                rows.append((mean.tolist(), np.linalg.inv(spread).ravel().tolist()))
-            yield pd.DataFrame({"kin": frame["kin"], "centre": [r[0] for r in rows], "inverse": [r[1] for r in rows]})
+            mean = np.array(frame["means"].tolist()).reshape(-1, p)
+            products = np.array(frame["products"].tolist()).reshape(-1, p, p)
+            spread = scale * (products - mean[:, :, None] * mean[:, None, :]) + np.diag(np.square(floors))
+            yield pd.DataFrame({"kin": frame["kin"], "start": frame["start"], "centre": mean.tolist(),
+                                "spread": spread.reshape(-1, p * p).tolist(),
+                                "inverse": np.linalg.inv(spread).reshape(-1, p * p).tolist(), "determinant": np.linalg.det(spread)})
 
-    return moments.mapInPandas(run, "kin string, centre array<double>, inverse array<double>")
+    return moments.mapInPandas(run, "kin string, start int, centre array<double>, spread array<double>, inverse array<double>, "
+                                    "determinant double")
 
 
 def robust_estimates(rows: DataFrame, features: dict[str, float], core: float = CORE, steps: int = STEPS) -> DataFrame:
-    """(kin, centre, inverse): minimum-covariance-determinant estimates of every group ``kin``.
+    """(kin, centre, spread, determinant): minimum-covariance-determinant estimates of every group ``kin``.
 
     ``features`` names the columns and their least standard deviation.  All
-    rows of a group count.  Sums and quantiles are pre-aggregated, so a group
-    may hold any share of the rows.
+    rows of a group count.  The search starts from medians and median
+    deviations, from mean and covariance, and from the half of the group
+    nearest to the medians in the sum of its deviations.  Sums and quantiles
+    are pre-aggregated, so a group may hold any share of the rows.
     """
     names, floors = list(features), list(features.values())
     p = len(names)
-    middle = [F.percentile_approx(n, 0.5) for n in names]
-    # one row a group, written so that Spark knows how small it is and no join gathers a group in one task
-    start = written(rows.groupBy("kin").agg(F.array(*middle).alias("centre")), "outliers")
-    off = rows.join(start, "kin").groupBy("kin", "centre").agg(
-        F.array(*[F.percentile_approx(F.abs(F.col(n) - F.col("centre")[i]), 0.5) for i, n in enumerate(names)]).alias("off"))
-    inverse = [1 / (F.pow(1.4826 * F.col("off")[i], 2) + floors[i] ** 2) if i == j else F.lit(0.0)
-               for i in range(p) for j in range(p)]
-    estimate = written(off.select("kin", "centre", F.array(*inverse).alias("inverse")), "outliers")
     # the core of a normal population has a smaller covariance than the whole
     scale = core / chi_square_below(chi_square_quantile(core, p), p + 2)
     means = F.array(*[F.avg(n) for n in names]).alias("means")
     products = F.array(*[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).alias("products")
+    middle = [F.percentile_approx(n, 0.5) for n in names]
+    # one row a group, written so that Spark knows how small it is and no join gathers a group in one task
+    medians = written(rows.groupBy("kin").agg(F.array(*middle).alias("centre")), "outliers")
+    apart = [F.abs(F.col(n) - F.col("centre")[i]) for i, n in enumerate(names)]
+    off = written(rows.join(medians, "kin").groupBy("kin", "centre").agg(
+        F.array(*[F.percentile_approx(x, 0.5) for x in apart]).alias("off")), "outliers")
+    width = [F.pow(1.4826 * F.col("off")[i], 2) + floors[i] ** 2 for i in range(p)]
+    inverse = F.array(*[1 / width[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)])
+    from_medians = off.select("kin", F.lit(0).alias("start"), "centre", inverse.alias("inverse"))
+    summed = rows.join(off, "kin").withColumn("sum", sum(x / F.sqrt(w) for x, w in zip(apart, width))).drop("centre", "off")
+    half = written(summed.groupBy("kin").agg(F.percentile_approx("sum", 0.5).alias("half")), "outliers")
+    others = rows.groupBy("kin", F.lit(1).alias("start")).agg(means, products).unionByName(
+        summed.join(half, "kin").where("sum <= half").groupBy("kin", F.lit(2).alias("start")).agg(means, products))
+    estimate = written(from_medians.unionByName(_estimates(others, names, floors, 1.0).select("kin", "start", "centre", "inverse")), "outliers")
     for _ in range(steps):
-        far = rows.join(estimate, "kin").select("kin", *names, _distance(names).alias("distance"))
-        limits = written(far.groupBy("kin").agg(F.percentile_approx("distance", core).alias("limit")), "outliers")
-        near = far.join(limits, "kin").where("distance <= limit")
-        estimate = written(_estimates(near.groupBy("kin").agg(means, products), names, floors, scale), "outliers")
-    return estimate
+        far = rows.join(estimate, "kin").select("kin", "start", *names, _distance(names).alias("distance"))
+        limits = written(far.groupBy("kin", "start").agg(F.percentile_approx("distance", core).alias("limit")), "outliers")
+        near = far.join(limits, ["kin", "start"]).where("distance <= limit")
+        estimate = written(_estimates(near.groupBy("kin", "start").agg(means, products), names, floors, scale), "outliers")
+    best = F.min_by(F.struct("centre", "spread", "determinant"), F.struct("determinant", "start")).alias("best")
+    return estimate.groupBy("kin").agg(best).select("kin", "best.*")
+
+
+def _drawn_together(pairs: DataFrame, p: int, half_weight: float) -> DataFrame:
+    """(pair, centre, inverse): each source's estimate averaged with its language's, weighted by its number of documents."""
+
+    def run(frames):
+        for frame in frames:
+            weight = (frame["count"] / (frame["count"] + half_weight)).to_numpy()[:, None]
+            centre, spread = (weight * np.array(frame[own].tolist()).reshape(len(frame), -1)
+                              + (1 - weight) * np.array(frame[whole].tolist()).reshape(len(frame), -1)
+                              for own, whole in (("centre", "lang_centre"), ("spread", "lang_spread")))
+            inverse = np.linalg.inv(spread.reshape(-1, p, p)).reshape(-1, p * p)
+            yield pd.DataFrame({"pair": frame["pair"], "centre": centre.tolist(), "inverse": inverse.tolist()})
+
+    return pairs.mapInPandas(run, "pair string, centre array<double>, inverse array<double>")
 
 
 def judged(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: int = MAX_REPEATED_PERCENT,
-           accepted: float = ACCEPTED, min_group: int = MIN_GROUP) -> DataFrame:
+           accepted: float = ACCEPTED, half_weight: float = HALF_WEIGHT) -> DataFrame:
     """Counts of every document with ``base_failed``, ``distance`` and ``kept``.
 
     A document with fewer than ``min_words`` words, or more than the given
     percentage of them in repeated three-word windows, fails at once.  The
     others are kept within the distance that holds ``accepted`` of a normal
-    population.  Null languages and sources form groups of their own.
+    population.  One formula serves groups of every size.  Null languages and
+    sources form groups of their own; repeated rows count as often as they
+    occur and get the same verdict.
     """
     counts = document_counts(docs.select("doc_id", "text", F.col("lang").alias("group_lang"), F.col("source").alias("group_source")),
                              "group_lang", "group_source")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     counts = written(counts.withColumn("base_failed", failed), "outliers")
-    rows = counts.where("not base_failed")
-    pair = F.to_json(F.struct("group_lang", "group_source"))
-    sizes = written(rows.groupBy("group_lang", "group_source").count().select(
-        pair.alias("pair"), F.when(F.col("count") >= min_group, pair).otherwise(F.to_json(F.struct("group_lang"))).alias("kin")), "outliers")
+    pair, lang = F.to_json(F.struct("group_lang", "group_source")), F.to_json(F.struct("group_lang"))
     features = {name: F.expr(text) for name, (text, _) in FEATURES.items()}
-    rows = written(rows.select("doc_id", pair.alias("pair"), *[e.alias(n) for n, e in features.items()])
-                   .join(sizes, "pair").drop("pair"), "outliers")
+    # the marks keep a source's group apart from its language's
+    kin = F.explode(F.array(F.concat(F.lit("s"), pair), F.concat(F.lit("l"), lang))).alias("kin")
+    rows = written(counts.where("not base_failed").select(kin, *[e.alias(n) for n, e in features.items()]), "outliers")
     estimate = robust_estimates(rows, {name: floor for name, (_, floor) in FEATURES.items()})
+    sizes = counts.where("not base_failed").groupBy(pair.alias("pair"), lang.alias("lang")).count()
+    own = estimate.select(F.col("kin").alias("own"), "centre", "spread")
+    whole = estimate.select(F.col("kin").alias("whole"), F.col("centre").alias("lang_centre"), F.col("spread").alias("lang_spread"))
+    pairs = sizes.join(own, F.concat(F.lit("s"), "pair") == F.col("own")).join(whole, F.concat(F.lit("l"), "lang") == F.col("whole"))
+    groups = written(_drawn_together(pairs.select("pair", "count", "centre", "spread", "lang_centre", "lang_spread"), len(FEATURES), half_weight),
+                     "outliers")
     limit = chi_square_quantile(accepted, len(FEATURES))
-    every = counts.withColumn("pair", pair).join(sizes, "pair", "left").join(estimate, "kin", "left").withColumns(features)
+    every = counts.withColumn("pair", pair).join(groups, "pair", "left").withColumns(features)
     distance = F.when(~F.col("base_failed"), _distance(list(FEATURES)))
     return every.withColumn("distance", distance).withColumn(
         "kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= limit, F.lit(False))).select(

@@ -142,7 +142,8 @@ def score_severity(docs: DataFrame, marked: DataFrame, grades: int = GRADES, fit
     drawn = (marked.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_documents))
     source = texts(docs)
-    train = written(source.join(drawn, "doc_id"), "toxicity")
+    # at most fit_documents ids go to every task, so no text moves to find them
+    train = written(source.join(F.broadcast(drawn), "doc_id"), "toxicity")
     known = {f: i for i, f in enumerate(telling_features(train, features))}
 
     def gather(batches):
