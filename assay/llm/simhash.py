@@ -2,19 +2,21 @@
 
 Two 64-bit fingerprints that differ in at most ``d`` bits differ in at most
 ``d`` of their eight bytes, so at least ``8 - d`` bytes are equal at the same
-position.  Posting lists are keyed by position triples and their byte values;
+position.  Posting lists are keyed by position triples and their byte values,
+and long lists by further positions up to the number that is sure to be equal;
 within a list the shared positional bytes of a pair are tallied, pairs below
 the guaranteed minimum are passed over, and the rest are verified bit by bit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.components import components
@@ -24,8 +26,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 
-# Longest posting list whose pairs are compared inside one task; longer ones go through meeting points.
-DENSE_LIST = 50_000
+# Entries from which on a posting list is split by one more byte position.
+SPLIT_LIST = 50_000
 
 
 def fingerprints(values: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -139,26 +141,40 @@ def chain_end(batches):
     yield None
 
 
-def _meeting_links(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Links among the fingerprints of very long posting lists, in work that grows with their number.
+def _byte_mask(positions: Iterable[int]) -> int:
+    """A signed long with all bits set in the bytes at ``positions``."""
+    mask = sum(0xFF << (8 * p) for p in positions)
+    return mask - (1 << 64) if mask >> 63 else mask
 
-    Two fingerprints at distance ``d`` or less have a point between them that
-    is at most ``d // 2`` flipped bits from one and ``(d + 1) // 2`` from the
-    other.  Each fingerprint goes to every point that near and is linked
-    there to the smallest node of the closer kind, which keeps connected what
-    any pair at that point would connect.
+
+def posting_lists(prints: DataFrame, max_distance: int, split_list: int = SPLIT_LIST) -> DataFrame:
+    """(mask, key, fingerprint, node): each fingerprint in every posting list that its bytes put it in.
+
+    ``mask`` covers the byte positions of a list and ``key`` holds their
+    values.  A list with more than ``split_list`` entries is replaced by lists
+    that also tell apart the byte at one more position, one for each position
+    left.  A linked pair shares ``8 - max_distance`` bytes, so it still meets
+    in one of them until a list covers that many positions.
     """
-    flips = [sum(1 << b for b in bits) for r in range((max_distance + 1) // 2 + 1) for bits in combinations(range(64), r)]
-    listed = ",".join(str(f - (1 << 64) if f >> 63 else f) for f in flips)
-    points = prints.select(F.explode(F.split(F.lit(listed), ",").cast("array<long>")).alias("flip"), "fingerprint", "node")
-    points = points.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("point"), "node",
-                           (F.bit_count("flip") <= max_distance // 2).alias("close"))
-    lowest = points.groupBy("point").agg(F.min(F.when(F.col("close"), F.col("node"))).alias("b"))
-    return points.join(lowest, "point").where("node != b").select(F.col("node").alias("a"), "b").distinct()
+    def keyed(rows: DataFrame, masks: Column) -> DataFrame:
+        rows = rows.select(F.explode(masks).alias("mask"), "fingerprint", "node")
+        return rows.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint", "node")
+
+    sets = position_sets(max_distance)
+    lists = keyed(prints, F.array(*[F.lit(_byte_mask(s)) for s in sets]))
+    single = F.array(*[F.lit(_byte_mask([p])) for p in range(8)])
+    for _ in range(len(sets[0]), 8 - max_distance):
+        long = written(lists.groupBy("mask", "key").count().where(F.col("count") > split_list), "fingerprints")
+        if long.isEmpty():
+            break
+        more = F.transform(F.filter(single, lambda m: m.bitwiseAND(F.col("mask")) == 0), lambda m: m.bitwiseOR(F.col("mask")))
+        finer = keyed(lists.join(long, ["mask", "key"], "left_semi"), more).distinct()
+        lists = written(lists.join(long, ["mask", "key"], "left_anti").unionByName(finer), "fingerprints")
+    return lists
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
-                    dense_list: int = DENSE_LIST) -> DataFrame:
+                    split_list: int = SPLIT_LIST) -> DataFrame:
     """(doc_id, fingerprint, component_id) for every document.
 
     Documents are linked if their fingerprints differ in at most
@@ -170,21 +186,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     prints = written(document_fingerprints(docs, shingle_words), "fingerprints")
     distinct = written(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).where("node is not null"),
                        "fingerprints")
-    masks = []
-    for positions in position_sets(max_distance):
-        mask = sum(0xFF << (8 * p) for p in positions)
-        masks.append(mask - (1 << 64) if mask >> 63 else mask)
-    keys = F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in masks])).alias("which", "key")
-    postings = distinct.select(keys, "fingerprint", "node")
-    dense = written(postings.groupBy("which", "key").count().where(F.col("count") > dense_list), "fingerprints")
-    crowded = not dense.isEmpty()
-    if crowded:
-        met = postings.join(dense, ["which", "key"], "left_semi").select("fingerprint", "node").distinct()
-        postings = postings.join(dense, ["which", "key"], "left_anti").select("which", "key", "fingerprint", "node")
-    links = (postings.repartition("which", "key").sortWithinPartitions("which", "key", "node")
-             .mapInArrow(_posting_links(max_distance), "a long, b long"))
-    if crowded:
-        links = links.unionByName(_meeting_links(met, max_distance))
+    links = (posting_lists(distinct, max_distance, split_list).repartition("mask", "key")
+             .sortWithinPartitions("mask", "key", "node").mapInArrow(_posting_links(max_distance), "a long, b long"))
     groups = (distinct.join(components(links), "node", "left")
               .select("fingerprint", F.coalesce("component", "node").alias("component_id")))
     return prints.join(groups, "fingerprint", "left").select(

@@ -95,8 +95,8 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     assert {i: r["component_id"] for i, r in got.items()} == brute_components(prints, 4)
 
 
-@pytest.mark.parametrize("distance,dense", [(4, 50_000), (4, 3), (3, 3), (2, 50_000)])
-def test_close_fingerprints_are_linked_by_lists_and_by_meeting_points(spark, monkeypatch, distance, dense):
+@pytest.mark.parametrize("distance,split", [(4, 50_000), (4, 3), (3, 3), (2, 50_000), (1, 2), (5, 3)])
+def test_close_fingerprints_are_linked_however_lists_are_split(spark, monkeypatch, distance, split):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(4)]
     prints = {}
@@ -108,10 +108,19 @@ def test_close_fingerprints_are_linked_by_lists_and_by_meeting_points(spark, mon
     table = spark.createDataFrame([(i, v - (1 << 64) if v >> 63 else v) for i, v in prints.items()],
                                   "doc_id long, fingerprint long")
     monkeypatch.setattr(simhash, "document_fingerprints", lambda docs, k: docs)
-    got = simhash.near_duplicates(table, max_distance=distance, dense_list=dense).collect()
+    got = simhash.near_duplicates(table, max_distance=distance, split_list=split).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == brute_components(prints, distance)
 
 
+def test_long_posting_lists_are_split_by_a_further_byte(spark):
+    rows = [((7 << 40) + (i << 16) + i % 3, i) for i in range(300)]
+    prints = spark.createDataFrame(rows, "fingerprint long, node long")
+    whole, split = (simhash.posting_lists(prints, 4, n).groupBy("mask", "key").count().toPandas() for n in (1000, 50))
+    assert whole["count"].max() == 300 and {bin(m % (1 << 64)).count("1") for m in whole["mask"]} == {24}
+    sizes = {bin(m % (1 << 64)).count("1") for m in split["mask"]}
+    assert sizes == {24, 32} and split[split["mask"].map(lambda m: bin(m % (1 << 64)).count("1") == 24)]["count"].max() <= 50
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     docs = frame(spark, [text, text, "", None, "other words are here now", text], [4, 2, 9, 8, 7, None])
