@@ -17,11 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from assay.llm.text import WORD_PATTERN, documents, pieces, split_words, texts, word_codes
+from assay.llm.text import documents, pieces, split_words, texts, word_codes
+
+# Labelled documents of each language that the model is fitted on, drawn by a hash of their id and read whole.
+FIT_DOCUMENTS = 150
+
+# Words of a text that stay together in a chain to learn from, and chains that one gradient step reads.
+EXCERPT = 60
+STEP_CHAINS = 256
 
-# Labelled documents of each language that the model is fitted on, drawn by a hash of their id, and words taken of each.
-FIT_DOCUMENTS = 500
-FIT_WORDS = 60
 LEXICON = 2000
 BUCKETS = 1 << 14
 UNKNOWN = "und"
@@ -84,27 +88,40 @@ def marginals(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 def fit(chains: list[tuple[list[bytes], np.ndarray]], labels: int, lexicon: frozenset[bytes], steps: int = 60,
         ridge: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Feature weights and transitions from chains of words with a label each, by gradient steps on the likelihood."""
-    length = max(len(words) for words, _ in chains)
-    codes, distinct = word_codes(list(chain.from_iterable(words for words, _ in chains)))
-    sizes = np.array([len(words) for words, _ in chains])
-    place = np.concatenate([np.arange(n) for n in sizes]), np.repeat(np.arange(len(chains)), sizes)
-    valid = np.zeros((length, len(chains)), bool)
-    valid[place] = True
-    truth = np.concatenate([own for _, own in chains])
+    """Feature weights and transitions from chains of words with a label each, by gradient steps on the likelihood.
+
+    The steps take the chains in turns, at least once each, so memory stays
+    bounded however many there are.
+    """
+    all_codes, distinct = word_codes(list(chain.from_iterable(words for words, _ in chains)))
+    all_sizes = np.array([len(words) for words, _ in chains])
+    ends = np.cumsum(all_sizes)
+    all_truth = np.concatenate([own for _, own in chains])
     features = [word_features(w, lexicon) for w in distinct]
-    owner = np.repeat(np.arange(len(distinct)), [len(f) for f in features])
-    feature = np.fromiter(chain.from_iterable(features), np.int64, len(owner))
-    known = np.zeros((length, len(chains), labels))
-    known[(*place, truth)] = 1
-    pairs = valid[1:] & valid[:-1]
-    moved = np.einsum("tci,tcj->ij", known[:-1] * pairs[..., None], known[1:])
+    counts = np.array([len(f) for f in features])
+    starts = np.cumsum(counts) - counts
+    all_features = np.fromiter(chain.from_iterable(features), np.int64, counts.sum())
+    turns = -(-len(chains) // STEP_CHAINS)
     weights, transitions = np.zeros((BUCKETS, labels)), np.zeros((labels, labels))
     state = [np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(transitions), np.zeros_like(transitions)]
     spread = lambda index, values, n: np.stack([np.bincount(index, v, minlength=n) for v in values.T], axis=1)
-    for step in range(1, steps + 1):
+    for step in range(1, max(steps, turns) + 1):
+        first, last = (len(chains) * (step % turns + i) // turns for i in (0, 1))
+        sizes, words = all_sizes[first:last], slice(ends[first] - all_sizes[first], ends[last - 1])
+        distinct, codes = np.unique(all_codes[words], return_inverse=True)
+        held = counts[distinct]
+        owner = np.repeat(np.arange(len(distinct)), held)
+        feature = all_features[np.repeat(starts[distinct] - np.cumsum(held) + held, held) + np.arange(len(owner))]
+        shape = sizes.max(), len(sizes)
+        place = np.arange(len(codes)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
+        valid = np.zeros(shape, bool)
+        valid[place] = True
+        known = np.zeros((*shape, labels))
+        known[(*place, all_truth[words])] = 1
+        pairs = valid[1:] & valid[:-1]
+        moved = np.einsum("tci,tcj->ij", known[:-1] * pairs[..., None], known[1:])
         by_word = spread(owner, weights[feature], len(distinct))
-        scores = np.zeros((length, len(chains), labels))
+        scores = np.zeros((*shape, labels))
         scores[place] = by_word[codes]
         moves = np.exp(transitions)
         before, after = forward_backward(scores, valid, moves)
@@ -116,33 +133,49 @@ def fit(chains: list[tuple[list[bytes], np.ndarray]], labels: int, lexicon: froz
         joint /= joint.sum(axis=(2, 3), keepdims=True)
         turn = ((joint * pairs[..., None, None]).sum(axis=(0, 1)) - moved) / len(codes) + ridge * transitions
         for k, (value, gradient) in enumerate(((weights, slope), (transitions, turn))):
-            first, second = state[2 * k], state[2 * k + 1]
-            first += 0.1 * (gradient - first)
-            second += 0.01 * (gradient ** 2 - second)
-            value -= 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+            mean, square = state[2 * k], state[2 * k + 1]
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient ** 2 - square)
+            value -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return weights, transitions
 
 
 def switched_chains(samples: pd.DataFrame, names: list[str], seed: int = 3) -> list[tuple[list[bytes], np.ndarray]]:
-    """Chains that switch language: excerpts of documents, three after one another in a seeded order."""
-    order = np.random.default_rng(seed).permutation(len(samples))
+    """Chains that switch language: whole texts cut into excerpts, three after one another in a seeded order."""
+    excerpts = []
+    for lang, text in zip(samples["lang"], samples["text"]):
+        words = bytes(text).split()
+        excerpts += [(words[i:i + EXCERPT], names.index(lang)) for i in range(0, len(words), EXCERPT)]
+    order = np.random.default_rng(seed).permutation(len(excerpts))
     out = []
     for start in range(0, len(order), 3):
-        own = samples.iloc[order[start:start + 3]]
-        words = [[w.encode() for w in x] for x in own["words"]]
-        out.append((list(chain.from_iterable(words)), np.repeat([names.index(x) for x in own["lang"]], [len(w) for w in words])))
+        own = [excerpts[i] for i in order[start:start + 3]]
+        out.append((list(chain.from_iterable(words for words, _ in own)),
+                    np.repeat([label for _, label in own], [len(words) for words, _ in own])))
     return out
 
 
+def drawn_documents(docs: DataFrame, fit_documents: int) -> DataFrame:
+    """(doc_id, lang) of at most ``fit_documents`` documents of each language: those whose ids hash lowest.
+
+    A threshold by the language's size leaves a few times as many to rank,
+    so no task ranks a whole language.
+    """
+    rows = docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))  # the model holds a column for each of them too
+    low = (rows.join(F.broadcast(sizes), "lang").where(place * F.col("size") < 2 * fit_documents + 100)
+           .select("doc_id", "lang").distinct())
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(place, "doc_id"))
+    return low.withColumn("rank", rank).where(F.col("rank") <= fit_documents).select("doc_id", "lang")
+
+
 def _learn(docs: DataFrame, fit_documents: int) -> tuple[list[str], np.ndarray, np.ndarray, frozenset[bytes]]:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = (docs.where("lang is not null and text is not null and doc_id is not null").select("doc_id", "lang")
-             .withColumn("place", place).where(F.col("place") <= fit_documents).select("doc_id"))
-    words = F.regexp_extract_all("text", F.lit(WORD_PATTERN), F.lit(0))
-    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.size("words") - FIT_WORDS, F.lit(0)) + 1) + 1
-    samples = (docs.join(F.broadcast(drawn), "doc_id").select("doc_id", "lang", words.alias("words")).where(F.size("words") > 0)
-               .select("doc_id", "lang", F.slice("words", start.cast("int"), FIT_WORDS).alias("words"))
+    samples = (docs.select("doc_id", "lang", F.col("text").cast("binary").alias("text"))
+               .join(F.broadcast(drawn_documents(docs, fit_documents)), ["doc_id", "lang"])
+               .where(F.col("text").isNotNull()).groupBy("doc_id", "lang").agg(F.min("text").alias("text"))
                .toPandas().sort_values(["doc_id", "lang"]))
+    samples = samples[np.array([bool(bytes(text).strip()) for text in samples["text"]], bool)]
     names = sorted(set(samples["lang"]))
     if not names:
         return names, np.zeros((BUCKETS, 0)), np.zeros((0, 0)), frozenset()

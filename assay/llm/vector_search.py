@@ -1,11 +1,12 @@
 """Exact nearest neighbours by inner product, with a three-phase uniform threshold.
 
-The components are cut into ``lists`` groups, each of which orders all vectors
-by its part of the score.  First, every block of vectors gathers the heads of
-its lists with their full scores, and the k-th best over all blocks is a safe
-cutoff for a query.  A vector that reaches the cutoff reaches an equal share
-of it in one list at least, so each block then collects just the entries at or
-above that share.  Their remaining parts are added and the exact scores ranked.
+The components are cut into ``lists`` groups.  First, every block of vectors
+lists them by the first group's part of the score and gathers the head of the
+list with exact scores; the k-th best over all blocks is a safe cutoff for a
+query, the same for every block.  Each block then adds up all groups but the
+last and collects the entries that can still reach the cutoff, since the last
+part is at most the product of the two lengths there.  Only for those the
+remaining scores are resolved exactly.
 """
 
 from __future__ import annotations
@@ -18,6 +19,12 @@ from pyspark.sql import functions as F
 TOP = 5
 LISTS = 4
 
+# Entries of a local list that are scored exactly for the cutoff, for each result wanted.
+HEADS = 4
+
+# Pairs whose exact scores are computed at a time.
+PAIRS = 1 << 16
+
 # Vectors and queries that one task compares at a time.
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
@@ -41,12 +48,45 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return flat.reshape(table.num_rows, -1)
 
 
-def _parts(queries: np.ndarray, vectors: np.ndarray, lists: int):
-    """The partial scores of each list; doubles are exact while every sum stays below 2**53."""
-    exact = float(np.abs(queries).max()) * float(np.abs(vectors).max()) * vectors.shape[1] < 2 ** 53
-    kind = np.float64 if exact else np.int64
-    for columns in np.array_split(np.arange(vectors.shape[1]), min(lists, vectors.shape[1])):
-        yield queries[:, columns].astype(kind) @ vectors[:, columns].astype(kind).T
+def _groups(width: int, lists: int) -> list[slice]:
+    """The groups of neighbouring components, of about equal size."""
+    n = min(lists, width)
+    return [slice(width * i // n, width * (i + 1) // n) for i in range(n)]
+
+
+def exact_scores(queries: np.ndarray, vectors: np.ndarray, row: np.ndarray, column: np.ndarray) -> np.ndarray:
+    """Integer inner products of the given pairs."""
+    out = np.empty(len(row), np.int64)
+    for i in range(0, len(row), PAIRS):
+        own = slice(i, i + PAIRS)
+        out[own] = np.einsum("ij,ij->i", queries[row[own]], vectors[column[own]])
+    return out
+
+
+def list_heads(queries: np.ndarray, vectors: np.ndarray, other: np.ndarray, size: int, lists: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``size`` pairs of each query that lead by the first group of components, among those that ``other`` allows."""
+    first = _groups(queries.shape[1], lists)[0]
+    part = np.where(other, queries[:, first].astype(float) @ vectors[:, first].astype(float).T, -np.inf)
+    size = min(size, len(vectors))
+    column = np.argpartition(-part, size - 1, axis=1)[:, :size].ravel()
+    row = np.repeat(np.arange(len(queries)), size)
+    allowed = other[row, column]
+    return row[allowed], column[allowed]
+
+
+def sufficient_entries(queries: np.ndarray, vectors: np.ndarray, other: np.ndarray, cutoff: np.ndarray,
+                       lists: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that can reach their query's cutoff, by all groups of components but the last.
+
+    Sums are doubles; the slack covers their rounding many times over, so no pair is lost.
+    """
+    last = _groups(queries.shape[1], lists)[-1]
+    q, v = queries.astype(float), vectors.astype(float)
+    length = lambda x: np.sqrt(np.einsum("ij,ij->i", x, x))
+    most = q[:, :last.start] @ v[:, :last.start].T
+    most += np.outer(length(q[:, last]), length(v[:, last]))
+    most += np.outer(1e-9 * length(q), length(v))
+    return np.nonzero((most >= cutoff[:, None]) & other)
 
 
 def _ranked(query: np.ndarray, vector: np.ndarray, score: np.ndarray, top: int) -> np.ndarray:
@@ -62,27 +102,19 @@ def _entries(query: np.ndarray, vector: np.ndarray, score: np.ndarray) -> pa.Tab
 
 
 def _compare(top: int, lists: int, cutoffs: bool):
+    """Best entries between a block of queries and one of vectors: of the list heads, or of all that reach the cutoffs."""
     def run(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         if not queries.num_rows or not vectors.num_rows:
             none = np.zeros(0, np.int64)
             return _entries(none, none, none)
         query_ids, ids = queries.column("of").to_numpy(), vectors.column("vec_id").to_numpy()
+        left, right = _matrix(queries, "query"), _matrix(vectors, "vector")
         other = query_ids[:, None] != ids[None, :]
-        total, found = 0, np.zeros(other.shape, bool)
-        if cutoffs:
-            least = queries.column("cutoff").to_numpy()[:, None].astype(np.float64)
-        for part in _parts(_matrix(queries, "query"), _matrix(vectors, "vector"), lists):
-            total = total + part
-            if cutoffs:
-                found |= part * min(lists, len(vectors.column("vector")[0])) >= least
-            else:  # the query itself may take one place
-                head = min(top + 1, part.shape[1])
-                np.put_along_axis(found, np.argpartition(-part, head - 1, axis=1)[:, :head], True, axis=1)
-        found &= other
         if cutoffs:
-            found &= total >= least
-        row, column = np.nonzero(found)
-        score = total[row, column].astype(np.int64)
+            row, column = sufficient_entries(left, right, other, queries.column("cutoff").to_numpy().astype(float), lists)
+        else:
+            row, column = list_heads(left, right, other, HEADS * top, lists)
+        score = exact_scores(left, right, row, column)
         best = _ranked(row, ids[column], score, top)
         return _entries(query_ids[row[best]], ids[column[best]], score[best])
 

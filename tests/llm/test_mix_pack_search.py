@@ -167,6 +167,20 @@ def test_search_matches_brute_force(spark):
     assert vector_search.nearest(none, none).count() == 0
 
 
+def test_search_resolves_few_scores_exactly():
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(20, 64))
+    vectors = np.floor(60 * (centres[rng.integers(0, 20, 3000)] + 0.4 * rng.normal(size=(3000, 64)))).astype(np.int64)
+    queries, other = vectors[:50], np.arange(50)[:, None] != np.arange(3000)
+    scores = np.where(other, queries @ vectors.T, np.iinfo(np.int64).min)
+    row, column = vector_search.list_heads(queries, vectors, other, 20, 4)
+    assert (vector_search.exact_scores(queries, vectors, row, column) == scores[row, column]).all() and len(row) == 50 * 20
+    cutoff = np.array([np.sort(scores[i, column[row == i]])[-5] for i in range(50)])
+    row, column = vector_search.sufficient_entries(queries, vectors, other, cutoff.astype(float), 4)
+    assert len(row) < 0.1 * scores.size
+    assert set(zip(*np.nonzero(scores >= cutoff[:, None]))) <= set(zip(row, column))
+
+
 def test_search_takes_a_repeated_query_once(spark):
     rows = [(10, [1, 0])] * 3 + [(i, [i, 1]) for i in range(1, 8)] + [(7, [7, 1])]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")

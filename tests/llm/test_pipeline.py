@@ -31,3 +31,9 @@ def test_stages_keep_the_columns_and_take_effect(spark, data_root):
     assert cut[10_004].startswith("shared0") and cut[10_005].startswith("y0")
     assert 0 < len(mixed) <= len(cut)
     assert docs.count() > 0
+
+
+def test_stages_take_an_empty_table(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, spark.createDataFrame([], DOCS), folder).count() == 0, name

@@ -118,3 +118,27 @@ def test_outlier_rules_keep_clean_and_reject_junk(spark, corpus):
 def test_chi_square_quantile():
     assert outliers.chi_square_quantile(0.95, 4) == pytest.approx(9.4877, abs=1e-3)
     assert outliers.chi_square_quantile(0.5, 2) == pytest.approx(2 * math.log(2))
+
+
+EXTRA = ("score", "rank", "size", "lang_pred", "words", "label", "severity", "toxic", "kept", "grade", "node", "place", "features", "n_words")
+
+
+def test_extra_columns_and_empty_tables(spark, corpus):
+    _, docs, marked = corpus
+    few = docs.where("doc_id < 300")
+    extra = few.select("*", *[F.lit("x").alias(c) for c in EXTRA if c not in docs.columns])
+    known = marked.select("*", *[F.lit("y").alias(c) for c in EXTRA if c not in marked.columns])
+    jobs = {"severity": lambda d, m: toxicity.score_severity(d, m), "quality": lambda d, m: quality.score_quality(d, m),
+            "language": lambda d, m: language.label_languages(d, d, 40), "rules": lambda d, m: outliers.judged(d)}
+    for name, job in jobs.items():
+        plain, wide = ({r["doc_id"]: r for r in job(*tables).collect()} for tables in ((few, marked), (extra, known)))
+        assert len(plain) == few.count() and plain == wide, name
+        assert job(few.limit(0), marked).count() == 0, name
+    assert toxicity.without_toxic(extra, known).columns == extra.columns
+
+
+def test_drawn_documents_are_bounded_for_each_language(spark):
+    rows = [(i % 3000, "text", "en" if i % 10 else "de") for i in range(6000)] + [(None, "text", "en"), (1, None, "fr"), (7, "text", "es")]
+    drawn = language.drawn_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 50).collect()
+    counts = {lang: sum(r["lang"] == lang for r in drawn) for lang in ("en", "de", "fr", "es")}
+    assert counts == {"en": 50, "de": 50, "fr": 0, "es": 1} and len(set(drawn)) == len(drawn)
