@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assay.llm import windows
-from assay.llm.text import documents, pieces, split_words, word_codes
+from assay.llm.text import WORDS_BYTES, documents, pieces, slices, split_words, word_codes
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 3
@@ -30,7 +30,8 @@ def _grams(codes: np.ndarray, distinct: list[bytes], window: int) -> np.ndarray:
 def _pack(window: int):
     width = window - GRAM_WORDS + 1 if window >= GRAM_WORDS else window
 
-    def run(ids: np.ndarray, values: list[bytes], buckets: int, order: windows.GramOrder) -> pa.RecordBatch | None:
+    def runs_of(values: list[bytes], order: windows.GramOrder) -> tuple | None:
+        """Text index, place in the text, words, minimiser and string of every run."""
         counts, words = split_words(values)
         if len(words) < window:
             return None
@@ -39,9 +40,18 @@ def _pack(window: int):
         at = np.zeros(len(words) + 1, np.int64)
         np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1, out=at[1:])
         strings = [line[a:b] for a, b in zip(at[first].tolist(), (at[last + window] - 1).tolist())]
-        inside = first - (np.cumsum(counts) - counts)[which]
-        return windows.pack_runs(ids[which], inside, last - first + window, lowest, strings, buckets,
-                                 same_text_counts=False)
+        return which, first - (np.cumsum(counts) - counts)[which], last - first + window, lowest, strings
+
+    def run(ids: np.ndarray, values: list[bytes], buckets: int, order: windows.GramOrder) -> pa.RecordBatch | None:
+        found, strings = [], []
+        for start, stop in slices(values, WORDS_BYTES):
+            own = runs_of(values[start:stop], order)
+            if own is not None:
+                found.append((ids[start:stop][own[0]], *own[1:4]))
+                strings += own[4]
+        if not strings:
+            return None
+        return windows.pack_runs(*(np.concatenate(x) for x in zip(*found)), strings, buckets, same_text_counts=False)
 
     return run
 
@@ -54,8 +64,7 @@ def _resolve(window: int):
             order = np.argsort(docs, kind="stable")
             docs, starts, minimisers = docs[order], starts[order], minimisers[order]
             strings = [strings[i] for i in order.tolist()]
-            seen: dict[bytes, int] = {}
-            first = np.fromiter(map(seen.setdefault, strings, range(len(strings))), np.int64, len(strings))
+            first = windows.first_places(strings)
             whole = docs[first] < docs
             again = np.flatnonzero(whole)
             sizes = np.fromiter((strings[i].count(b" ") + 1 for i in again.tolist()), np.int64, len(again))
@@ -97,7 +106,7 @@ def _cut(window: int, docs: DataFrame, row: Column) -> DataFrame:
     """What is left of every text, beside the struct ``row`` of its document."""
 
     def run(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, WORDS_BYTES):
             counts, words = split_words(piece.column("text").to_pylist())
             gone = windows.covered(counts, *windows.span_arrays(piece.column("spans")))
             kept, start = [], 0

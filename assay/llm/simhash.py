@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.components import components
-from assay.llm.text import documents, pieces, split_words, texts, written
+from assay.llm.text import WORDS_BYTES, documents, pieces, split_words, texts, written
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -59,7 +59,7 @@ def document_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -
     """(doc_id, fingerprint) with the fingerprint's 64 bits in a signed long."""
 
     def run(batches):
-        for piece in pieces(batches, 4 << 20):
+        for piece in pieces(batches, WORDS_BYTES):
             found = fingerprints(piece.column("text").to_pylist(), shingle_words)
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(found.view(np.int64))],
                                              ["doc_id", "fingerprint"])

@@ -20,6 +20,9 @@ from assay.session import new_run_path
 # Most text bytes a Python worker handles at once; a longer single text is handled alone.
 PIECE_BYTES = 8 << 20
 
+# Text bytes that are cut into words at once where texts are handled one by one: words take many times the memory of their text.
+WORDS_BYTES = 1 << 20
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 
@@ -37,16 +40,26 @@ def texts(docs: DataFrame, *keep: str | Column) -> DataFrame:
                        F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"), *keep)
 
 
+def _cuts(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of runs of neighbours with at most ``limit`` in all, or one of them."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        yield start, stop
+        start = stop
+
+
 def pieces(batches: Iterable[pa.RecordBatch], limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds at most ``limit`` bytes of ``text``, or one text."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False))
-        start = 0
-        while start < len(ends):
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
+        for start, stop in _cuts(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), limit):
             yield batch.slice(start, stop - start)
-            start = stop
+
+
+def slices(values: list[bytes], limit: int) -> Iterator[tuple[int, int]]:
+    """Start and stop of slices of ``values`` with at most ``limit`` bytes each, or one value."""
+    return _cuts(np.fromiter(map(len, values), np.int64, len(values)), limit)
 
 
 def split_words(values: list[bytes]) -> tuple[np.ndarray, list[bytes]]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assay.llm.text import documents, labels, pieces, split_words, texts, word_codes, written
+from assay.llm.text import WORDS_BYTES, documents, labels, pieces, split_words, texts, word_codes, written
 
 # Most labelled documents that the model is fitted on, drawn by a hash of their id, and most features it keeps.
 FIT_DOCUMENTS = 20_000
@@ -147,7 +147,7 @@ def score_severity(docs: DataFrame, marked: DataFrame, grades: int = GRADES, fit
     known = {f: i for i, f in enumerate(telling_features(train, features))}
 
     def gather(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, WORDS_BYTES):
             owner, feature = _features_present(piece.column("text").to_pylist(), known)
             cuts = np.cumsum(np.bincount(owner, minlength=len(piece)))[:-1]
             yield pa.RecordBatch.from_arrays([piece.column("toxic"), pa.array(np.split(feature, cuts), pa.list_(pa.int64()))],
@@ -164,7 +164,7 @@ def score_severity(docs: DataFrame, marked: DataFrame, grades: int = GRADES, fit
         weights, thresholds = np.zeros(len(known)), np.full(grades, 20.0 if not toxic.sum() else -20.0)
 
     def run(batches):
-        for piece in pieces(batches):
+        for piece in pieces(batches, WORDS_BYTES):
             owner, feature = _features_present(piece.column("text").to_pylist(), known)
             score = np.bincount(owner, weights[feature], minlength=len(piece))
             above = 1 / (1 + np.exp(np.clip(thresholds[None, :] - score[:, None], -500, 500)))

@@ -27,7 +27,7 @@ SPANS = "doc_id long, start long, stop long"
 
 # Text bytes whose windows share a bucket, on average, and values that are sorted at once inside one.
 BUCKET_BYTES = 12 << 20
-GROUP_VALUES = 2 << 20
+GROUP_VALUES = 512 << 10
 
 # Documents looked at for grams that many texts share, the share of them that makes a gram frequent, and the bits of a
 # gram's hash that tell grams apart for this.
@@ -124,6 +124,12 @@ def _packed(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), kinds)], names)
 
 
+def first_places(strings: list[bytes]) -> np.ndarray:
+    """For each string the place where the same one comes first."""
+    seen: dict[bytes, int] = {}
+    return np.fromiter(map(seen.setdefault, strings, range(len(strings))), np.int64, len(strings))
+
+
 def pack_runs(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, minimisers: np.ndarray, strings: list[bytes],
               buckets: int, same_text_counts: bool) -> pa.RecordBatch:
     """One row per bucket with the runs of one piece, and one row of spans that need no bucket.
@@ -132,8 +138,7 @@ def pack_runs(docs: np.ndarray, starts: np.ndarray, sizes: np.ndarray, minimiser
     piece is settled if an earlier document holds it, or, where
     ``same_text_counts``, the same document at an earlier start.
     """
-    seen: dict[bytes, int] = {}
-    first = np.fromiter(map(seen.setdefault, strings, range(len(strings))), np.int64, len(strings))
+    first = first_places(strings)
     settled = docs[first] < docs
     if same_text_counts:
         settled |= (docs[first] == docs) & (starts[first] < starts)
@@ -159,7 +164,9 @@ def unpack_runs(table: pa.Table) -> tuple[tuple, tuple]:
     """The settled spans of a bucket, and its open runs with their strings."""
     settled, docs, starts, sizes, minimisers, strings = [[], [], []], [], [], [], [], []
     expand = zstandard.ZstdDecompressor().decompress
-    for row in zip(*(table.column(c).to_pylist() for c in ("settled", "docs", "starts", "sizes", "minimisers", "strings"))):
+    columns = [table.column(c) for c in ("settled", "docs", "starts", "sizes", "minimisers", "strings")]
+    for i in range(len(table)):  # one row at a time, so that no second copy of the bucket is held
+        row = [c[i].as_py() for c in columns]
         d, s = np.frombuffer(expand(row[1]), np.int64), np.frombuffer(expand(row[2]), np.int64)
         n = np.frombuffer(row[3], np.int32)
         if row[0]:

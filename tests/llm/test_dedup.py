@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from assay.llm import passages, repeated_bytes, simhash
+from assay.llm import passages, repeated_bytes, simhash, windows
 from assay.llm.components import components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -162,3 +165,18 @@ def test_digest_of_kept_text(spark, data_root):
     assert clean
     for i in clean:
         assert rows[i]["kept_sha256"] == hashlib.sha256(b" ".join(whole[i].encode().split())).hexdigest()
+
+
+def test_passages_are_packed_with_little_more_memory_than_their_text():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 10_000, 2000))).encode() for _ in range(400)]
+    ids, order = np.arange(len(texts)), windows.GramOrder([])
+    pack = passages._pack(13)
+    tracemalloc.start()
+    packed = pack(ids, texts, 4, order)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * sum(map(len, texts))
+    apart = [pack(ids[i:i + 1], texts[i:i + 1], 4, order) for i in range(len(texts))]
+    runs = [sorted(zip(*(x.tolist() for x in windows.unpack_runs(pa.Table.from_batches(b))[1][:3]))) for b in ([packed], apart)]
+    assert runs[0] == runs[1]
