@@ -135,6 +135,19 @@ def test_merged_state_equals_one_shot_for_any_split(spark, seed):
         assert merged[key] == pytest.approx(value, rel=1e-9, abs=1e-12), key
 
 
+def test_counted_values_give_the_same_information_without_another_grouping(spark):
+    rows = [("p", "a", "x"), ("p", "a", "x"), ("p", "a", "y"), ("p", "b", "y"), ("p", "b", None), ("p", None, "x"), ("p", None, "x"),
+            ("half", "a", None), ("half", None, "x"), ("one", "a", "x")]
+    pairs = spark.createDataFrame(rows, "pair string, a string, b string")
+    counted = A.mutual_information_from_counts(pairs.groupBy("pair", "a", "b").count(), "count")
+    found = {r["pair"]: r["value"] for r in counted.collect()}
+    assert found == pytest.approx({r["pair"]: r["value"] for r in A.mutual_information_from_counts(pairs).collect()})
+    terms = [(2, 3, 4), (1, 3, 2), (1, 2, 2)]  # how often a pair of values, its first and its second one occur
+    assert found == pytest.approx({"p": sum(f / 7 * math.log(f * 7 / (a * b)) for f, a, b in terms), "half": 0.0, "one": 0.0})
+    expand = counted._jdf.queryExecution().optimizedPlan().toString().split("Expand [[")[1].split("]]")[0]
+    assert expand.count("], [") + 1 == 3  # first values, second values, totals
+
+
 def test_long_texts_are_grouped_by_digest(spark):
     long = ["x" * 65 + end for end in ("a", "b", "b")]
     df = spark.createDataFrame([(v,) for v in [*long, "x" * 64, "", None]], "v string")
