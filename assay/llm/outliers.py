op10_quality_rules: number the groups of the outlier search

Symptom: the search for robust estimates took more JVM time than reading the documents.
Evidence: each of its six steps takes a quantile of distances for every group and start; with more than 128 of them in a task Spark sorts the rows, here by long names that share their first bytes, and names were joined to every row twice a step.
Fix: groups get a number when their medians are known; later joins, groupings and sorts go by that number, and the limits are joined to the small table of estimates instead of to the rows.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 597 -> 399 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.69 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3361 -> 1542 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.74 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 409 -> 271 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assay.llm.statistics import document_counts
@@ -26,6 +26,7 @@ MAX_REPEATED_PERCENT = 50
 # Share of a group that its estimate rests on, and the steps that refit it.
 CORE = 0.75
 STEPS = 6
+STARTS = 3
 
 # Documents of a source in a language that weigh as much as all the language's.
 HALF_WEIGHT = 100
@@ -63,7 +64,7 @@ def _distance(names: list[str]):
 
 
 def _estimates(moments: DataFrame, names: list[str], floors: list[float], scale: float) -> DataFrame:
-    """Centre, covariance, its inverse and determinant for each group and start, from means and mean products."""
+    """Centre, covariance, its inverse and determinant for each search, from means and mean products."""
     p = len(names)
 
     def run(frames):
@@ -71,12 +72,11 @@ def _estimates(moments: DataFrame, names: list[str], floors: list[float], scale:
             mean = np.array(frame["means"].tolist()).reshape(-1, p)
             products = np.array(frame["products"].tolist()).reshape(-1, p, p)
             spread = scale * (products - mean[:, :, None] * mean[:, None, :]) + np.diag(np.square(floors))
-            yield pd.DataFrame({"kin": frame["kin"], "start": frame["start"], "centre": mean.tolist(),
+            yield pd.DataFrame({"search": frame["search"], "centre": mean.tolist(),
                                 "spread": spread.reshape(-1, p * p).tolist(),
                                 "inverse": np.linalg.inv(spread).reshape(-1, p * p).tolist(), "determinant": np.linalg.det(spread)})
 
-    return moments.mapInPandas(run, "kin string, start int, centre array<double>, spread array<double>, inverse array<double>, "
-                                    "determinant double")
+    return moments.mapInPandas(run, "search long, centre array<double>, spread array<double>, inverse array<double>, determinant double")
 
 
 def robust_estimates(rows: DataFrame, features: dict[str, float], core: float = CORE, steps: int = STEPS) -> DataFrame:
@@ -86,7 +86,8 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
     rows of a group count.  The search starts from medians and median
     deviations, from mean and covariance, and from the half of the group
     nearest to the medians in the sum of its deviations.  Sums and quantiles
-    are pre-aggregated, so a group may hold any share of the rows.
+    are pre-aggregated, so a group may hold any share of the rows.  Groups and
+    their searches go by numbers, which are cheaper to join and sort than names.
     """
     names, floors = list(features), list(features.values())
     p = len(names)
@@ -96,25 +97,36 @@ def robust_estimates(rows: DataFrame, features: dict[str, float], core: float =
     products = F.array(*[F.avg(F.col(a) * F.col(b)) for a in names for b in names]).alias("products")
     middle = [F.percentile_approx(n, 0.5) for n in names]
     # one row a group, written so that Spark knows how small it is and no join gathers a group in one task
-    medians = written(rows.groupBy("kin").agg(F.array(*middle).alias("centre")), "outliers")
+    medians = written(rows.groupBy("kin").agg(F.array(*middle).alias("centre")).withColumn("group", F.monotonically_increasing_id()), "outliers")
+    rows = written(rows.join(medians, "kin").select("group", *names), "outliers")
     apart = [F.abs(F.col(n) - F.col("centre")[i]) for i, n in enumerate(names)]
-    off = written(rows.join(medians, "kin").groupBy("kin", "centre").agg(
-        F.array(*[F.percentile_approx(x, 0.5) for x in apart]).alias("off")), "outliers")
+    deviations = rows.join(medians, "group").groupBy("group").agg(F.array(*[F.percentile_approx(x, 0.5) for x in apart]).alias("off"))
+    off = written(medians.join(deviations, "group").select("group", "centre", "off"), "outliers")
     width = [F.pow(1.4826 * F.col("off")[i], 2) + floors[i] ** 2 for i in range(p)]
     inverse = F.array(*[1 / width[i] if i == j else F.lit(0.0) for i in range(p) for j in range(p)])
-    from_medians = off.select("kin", F.lit(0).alias("start"), "centre", inverse.alias("inverse"))
-    summed = rows.join(off, "kin").withColumn("sum", sum(x / F.sqrt(w) for x, w in zip(apart, width))).drop("centre", "off")
-    half = written(summed.groupBy("kin").agg(F.percentile_approx("sum", 0.5).alias("half")), "outliers")
-    others = rows.groupBy("kin", F.lit(1).alias("start")).agg(means, products).unionByName(
-        summed.join(half, "kin").where("sum <= half").groupBy("kin", F.lit(2).alias("start")).agg(means, products))
-    estimate = written(from_medians.unionByName(_estimates(others, names, floors, 1.0).select("kin", "start", "centre", "inverse")), "outliers")
+    summed = rows.join(off, "group").withColumn("sum", sum(x / F.sqrt(w) for x, w in zip(apart, width))).drop("centre", "off")
+    half = written(summed.groupBy("group").agg(F.percentile_approx("sum", 0.5).alias("half")), "outliers")
+
+    def search(start: int) -> Column:
+        return (F.col("group") * STARTS + start).alias("search")
+
+    def met(searches: DataFrame) -> DataFrame:
+        """Every row with each search of its group."""
+        return rows.join(searches.withColumn("group", F.expr(f"search div {STARTS}")), "group")
+
+    others = rows.groupBy(search(1)).agg(means, products).unionByName(
+        summed.join(half, "group").where("sum <= half").groupBy(search(2)).agg(means, products))
+    estimate = written(off.select(search(0), "centre", inverse.alias("inverse")).unionByName(
+        _estimates(others, names, floors, 1.0).select("search", "centre", "inverse")), "outliers")
     for _ in range(steps):
-        far = rows.join(estimate, "kin").select("kin", "start", *names, _distance(names).alias("distance"))
-        limits = written(far.groupBy("kin", "start").agg(F.percentile_approx("distance", core).alias("limit")), "outliers")
-        near = far.join(limits, ["kin", "start"]).where("distance <= limit")
-        estimate = written(_estimates(near.groupBy("kin", "start").agg(means, products), names, floors, scale), "outliers")
-    best = F.min_by(F.struct("centre", "spread", "determinant"), F.struct("determinant", "start")).alias("best")
-    return estimate.groupBy("kin").agg(best).select("kin", "best.*")
+        far = met(estimate).select("search", _distance(names).alias("distance"))
+        limits = far.groupBy("search").agg(F.percentile_approx("distance", core).alias("limit"))
+        bounds = written(estimate.select("search", "centre", "inverse").join(limits, "search"), "outliers")
+        near = met(bounds).where(_distance(names) <= F.col("limit"))
+        estimate = written(_estimates(near.groupBy("search").agg(means, products), names, floors, scale), "outliers")
+    best = F.min_by(F.struct("centre", "spread", "determinant"), F.struct("determinant", "search")).alias("best")
+    found = estimate.groupBy(F.expr(f"search div {STARTS}").alias("group")).agg(best)
+    return medians.select("group", "kin").join(found, "group").select("kin", "best.*")
 
 
 def _drawn_together(pairs: DataFrame, p: int, half_weight: float) -> DataFrame:
@@ -151,7 +163,7 @@ def judged(docs: DataFrame, min_words: int = MIN_WORDS, max_repeated_percent: in
     features = {name: F.expr(text) for name, (text, _) in FEATURES.items()}
     # the marks keep a source's group apart from its language's
     kin = F.explode(F.array(F.concat(F.lit("s"), pair), F.concat(F.lit("l"), lang))).alias("kin")
-    rows = written(counts.where("not base_failed").select(kin, *[e.alias(n) for n, e in features.items()]), "outliers")
+    rows = counts.where("not base_failed").select(kin, *[e.alias(n) for n, e in features.items()])
     estimate = robust_estimates(rows, {name: floor for name, (_, floor) in FEATURES.items()})
     sizes = counts.where("not base_failed").groupBy(pair.alias("pair"), lang.alias("lang")).count()
     own = estimate.select(F.col("kin").alias("own"), "centre", "spread")

@@ -41,6 +41,17 @@ def test_estimates_reach_the_smallest_determinant(spark):
             assert np.abs(np.array(found[name]["centre"]) - centre).max() < 0.5
 
 
+def test_group_names_are_joined_once_and_repeated_rows_count(spark, monkeypatch):
+    """Names of any form, equal rows, and rows without a group, which have no estimate."""
+    tables, write = [], outliers.written
+    monkeypatch.setattr(outliers, "written", lambda df, job: tables.append(df.columns) or write(df, job))
+    rows = [(name, float(i % 3), float(i % 2)) for name in ("", "a", None) for i in range(6)] + [("one", 5.0, 7.0)] * 4
+    found = {r["kin"]: r for r in outliers.robust_estimates(spark.createDataFrame(rows, "kin string, x double, y double"), {"x": 0.1, "y": 0.1}).collect()}
+    assert set(found) == {"", "a", "one"}
+    assert found[""]["centre"] == found["a"]["centre"] and found["one"]["centre"] == [5.0, 7.0]
+    assert sum("kin" in columns for columns in tables) == 1  # all later steps go by numbers
+
+
 def invented(rng, words, junk=False):
     mark = "#" if junk else ""
     return " ".join(rng.choice(["lorem", "ipsum", "dolor", "sit", "amet"]) + str(rng.randrange(100)) + mark for _ in range(words))
