op10_quality_rules: number words with Arrow, a megabyte of text at a time

Symptom: counting words, lines and repeats took most of the Python time of the quality rules.
Evidence: over 43 MB of text 3.0 of 6.9 CPU seconds went into two Python dictionaries that give each word a number, and sorting 4 MB of text at once was slower than sorting it in parts.
Fix: Arrow's dictionary encoding numbers the words, in the same order as before, and statistics take 1 MB of text at a time, which also holds fewer words in memory.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 597 -> 399 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.69 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3361 -> 1542 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.74 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 409 -> 271 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from assay.llm.text import pieces, split_words, texts, word_codes
+from assay.llm.text import WORDS_BYTES, pieces, split_words, texts, word_codes
 from assay.llm.windows import window_order
 
 COUNTS = ("n_words", "n_distinct", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words",
@@ -71,7 +71,7 @@ def document_counts(docs: DataFrame, *keep: str) -> DataFrame:
     """
 
     def run(batches):
-        for piece in pieces(batches, 4 << 20):
+        for piece in pieces(batches, WORDS_BYTES):
             found = text_counts(piece.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [piece.column("doc_id"), *map(piece.column, keep), *(pa.array(v, pa.int64()) for v in found.values())],

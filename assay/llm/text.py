@@ -70,9 +70,8 @@ def split_words(values: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
 
 def word_codes(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     """A number for each word, equal for equal words, and the distinct words by number."""
-    distinct = list(dict.fromkeys(words))
-    numbers = dict(zip(distinct, range(len(distinct))))
-    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), distinct
+    encoded = pa.array(words, pa.binary()).dictionary_encode()
+    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_pylist()
 
 
 def written(df: DataFrame, job: str) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from assay.llm import language, outliers, quality, statistics, toxicity
+from assay.llm import language, outliers, quality, statistics, text, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 ODD = [(1, None, None, None, 0), (2, "", "en", "s", 0), (3, " \n\t", "en", "s", 3), (4, "*** 12 |", "en", "s", 8), (5, "Wort", None, "s", 4),
@@ -31,6 +31,15 @@ def brute_counts(text):
             sum(x in lines[:i] for i, x in enumerate(lines)), len(again))
 
 
+def test_words_are_numbered_by_first_appearance():
+    words = [b"b", b"a", b"b", "é".encode(), b"\xff", b"a", b"B"]
+    codes, distinct = text.word_codes(words)
+    assert distinct == [b"b", b"a", "é".encode(), b"\xff", b"B"]
+    assert codes.dtype == np.int64 and codes.tolist() == [0, 1, 0, 2, 3, 1, 4]
+    codes, distinct = text.word_codes([])
+    assert codes.dtype == np.int64 and not len(codes) and distinct == []
+
+
 def test_counts_match_brute_force(spark):
     texts = [None, "", "a b c a b c a b", "a a a a", "é *x* <b>|\n\n x\nx\n x", "one\ntwo\none\ntwo \n", "w " * 60, "nbsp x\x1cy \x85"]
     docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS)
