op10_quality_rules: let a single huge text have more than 2 GB of words

Symptom: numbering the words of a very long text, or its runs of words, could pass Arrow's limit of 2 GB for one array with short offsets.
Evidence: read from the code; no such text was tried.
Fix: words go to Arrow with long offsets.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 597 -> 399 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.69 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3361 -> 1542 s, shuffle 0.64 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 6.75 -> 6.74 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 409 -> 271 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -70,7 +70,7 @@ def split_words(values: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
 
 def word_codes(words: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     """A number for each word, equal for equal words, and the distinct words by number."""
-    encoded = pa.array(words, pa.binary()).dictionary_encode()
+    encoded = pa.array(words, pa.large_binary()).dictionary_encode()
     return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary.to_pylist()
 
 
