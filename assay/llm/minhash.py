@@ -207,8 +207,10 @@ def similar_links(docs: DataFrame, signatures: DataFrame, shingle_words: int, pe
     met = written(postings.join(roots.where("members > 1").drop("members"), "key").where("node != root")
                   .select("node", "root").distinct(), "similar")
     sets = written(_sets(docs, met.select("node").union(met.select("root")).distinct(), shingle_words), "similar")
-    both = met.join(sets, "node").join(sets.select(F.col("node").alias("root"), F.col("shingles").alias("root_shingles")), "root")
-    judged = written(both.select("node", "root", "shingles", "root_shingles")
+    # neither side renames a column before its join, so that both read the same shuffled sets
+    both = (met.alias("met").join(sets.alias("own"), F.col("met.node") == F.col("own.node"))
+            .join(sets.alias("other"), F.col("met.root") == F.col("other.node")))
+    judged = written(both.select("met.node", "met.root", "own.shingles", F.col("other.shingles").alias("root_shingles"))
                      .mapInArrow(_confirm(percent), "node long, root long, linked boolean"), "similar")
 
     families = (judged.groupBy("root").agg(F.count("*").alias("members"), F.count_if(~F.col("linked")).alias("apart"))

@@ -65,6 +65,24 @@ def test_families_equal_all_pairs(spark, monkeypatch, block):
     assert len({g for _, g, _ in found.values()}) < len(texts)
 
 
+def test_whole_sets_are_shuffled_once_to_confirm_links(spark, monkeypatch):
+    """The plan for tables too large to broadcast."""
+    plans, write = [], minhash.written
+    monkeypatch.setattr(minhash, "written", lambda df, job: plans.append(
+        df._jdf.queryExecution().executedPlan().toString() if "linked" in df.columns else "") or write(df, job))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        minhash.similar_documents(documents(spark, near_copies(3)))
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    confirmed, = filter(None, plans)
+    assert confirmed.count("ReusedExchange") == 1
+
+
 def test_families_of_empty_odd_and_clashing_tables(spark):
     docs = documents(spark, [])
     assert minhash.similar_documents(docs).count() == 0
